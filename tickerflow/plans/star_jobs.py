@@ -180,23 +180,21 @@ def profile_drift_ignored(spark: SparkSession, folder: str) -> DataFrame:
             .select(*COMPANY_COLUMNS, "batch_at").distinct()
             .join(stored, "symbol").where(F.col("batch_at") > F.col("_sym_batch")))
 
-    def same(s, c):
-        return s[c].eqNullSafe(F.col(c))
+    def matches(c):
+        return lambda s: s[c].eqNullSafe(F.col(c))
+
+    def matches_all(s):
+        cond = None
+        for c in others:
+            e = s[c].eqNullSafe(F.col(c))
+            cond = e if cond is None else cond & e
+        return cond
 
-    all_equal = F.exists("_stored", lambda s: _all(s, others, same))
     changed = F.filter(
-        F.array(*[F.when(~F.exists("_stored", lambda s, c=c: same(s, c)), F.lit(c)) for c in others]),
+        F.array(*[F.when(~F.exists("_stored", matches(c)), F.lit(c)) for c in others]),
         lambda x: x.isNotNull())
-    return cand.where(~all_equal).select("batch_at", "symbol", "name", "market_capitalization",
-                                         changed.alias("changed"))
-
-
-def _all(s, cols, same):
-    cond = None
-    for c in cols:
-        e = same(s, c)
-        cond = e if cond is None else cond & e
-    return cond
+    return cand.where(~F.exists("_stored", matches_all)).select(
+        "batch_at", "symbol", "name", "market_capitalization", changed.alias("changed"))
 
 
 def retire_loaded_batch(spark: SparkSession, folder: str, cutoff=None,
