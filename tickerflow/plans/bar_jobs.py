@@ -160,3 +160,176 @@ def rejected_bar_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def bar_landing(spark: SparkSession, folder: str) -> DataFrame:
     return landing_bars(spark, folder)
+
+
+# ---- DuckDB statements of the same results, used as independent checks ----------------
+
+# Positional load of the bar stage: split on commas, unquote, NULL tokens,
+# strict typing and whole-file rejection.
+LOADED_BARS_SQL = r"""
+bar_split AS (
+  SELECT file_key, line_no, landed_at, string_split(line, ',') AS f
+  FROM bar_lines WHERE line_no > 1
+), bar_vals AS (
+  SELECT file_key, line_no, landed_at, len(f) AS width,
+         list_transform(f, lambda x: CASE
+           WHEN length(x) >= 2 AND starts_with(x, '"') AND ends_with(x, '"')
+             THEN replace(substr(x, 2, length(x) - 2), '""', '"')
+           WHEN x IN ('', 'NULL', 'null') THEN NULL
+           ELSE x END) AS v
+  FROM bar_split
+), bar_typed AS (
+  SELECT file_key, line_no, landed_at, width, v,
+         v[1] AS symbol,
+         CASE WHEN regexp_full_match(v[2], '[0-9]{4}-[0-9]{2}-[0-9]{2}( 00:00:00)?')
+              THEN CAST(try_strptime(substr(v[2], 1, 10), '%Y-%m-%d') AS TIMESTAMP) END AS date,
+         TRY_CAST(v[3] AS DOUBLE) AS open, TRY_CAST(v[4] AS DOUBLE) AS high,
+         TRY_CAST(v[5] AS DOUBLE) AS low, TRY_CAST(v[6] AS DOUBLE) AS close,
+         CASE WHEN regexp_full_match(v[7], '[+-]?[0-9]+') THEN TRY_CAST(v[7] AS BIGINT) END AS stock_volume
+  FROM bar_vals
+), bar_judged AS (
+  SELECT *, (width <> 7
+             OR (v[2] IS NOT NULL AND date IS NULL)
+             OR (v[3] IS NOT NULL AND open IS NULL) OR (v[4] IS NOT NULL AND high IS NULL)
+             OR (v[5] IS NOT NULL AND low IS NULL) OR (v[6] IS NOT NULL AND close IS NULL)
+             OR (v[7] IS NOT NULL AND stock_volume IS NULL)) AS bad
+  FROM bar_typed
+), loaded_bars AS (
+  SELECT file_key, line_no, landed_at, symbol, date, open, high, low, close, stock_volume
+  FROM bar_judged
+  WHERE file_key NOT IN (SELECT file_key FROM bar_judged WHERE bad)
+)"""
+
+# One bar per symbol and week: first-landed per date, then the week's latest date.
+CLEAN_BARS_SQL = LOADED_BARS_SQL + r""",
+bar_rows AS (
+  SELECT upper(trim(symbol)) AS symbol, CAST(date AS DATE) AS date, open, high, low, close,
+         stock_volume AS volume, landed_at, file_key, line_no
+  FROM loaded_bars
+  WHERE upper(trim(symbol)) <> '' AND date IS NOT NULL AND open IS NOT NULL AND high IS NOT NULL
+    AND low IS NOT NULL AND close IS NOT NULL
+), bar_firsts AS (
+  SELECT * FROM bar_rows
+  QUALIFY row_number() OVER (PARTITION BY symbol, date ORDER BY landed_at, file_key, line_no) = 1
+), clean_weekly_bars AS (
+  SELECT symbol, CAST(date_trunc('week', date) AS DATE) AS week_start, date, open, high, low, close, volume
+  FROM bar_firsts
+  QUALIFY row_number() OVER (PARTITION BY symbol, date_trunc('week', date) ORDER BY date DESC) = 1
+), weekly_returns AS (
+  SELECT symbol, week_start, close, prev_close,
+         CASE WHEN prev_close > 0 THEN close / prev_close - 1 END AS ret,
+         CASE WHEN prev_close > 0 THEN ln(close / prev_close) END AS log_ret
+  FROM (SELECT symbol, week_start, close,
+               lag(close) OVER (PARTITION BY symbol ORDER BY week_start) AS prev_close
+        FROM clean_weekly_bars)
+)"""
+
+BULK_LOAD_BARS_SQL = "WITH " + LOADED_BARS_SQL + """
+SELECT file_key, line_no, symbol, date, open, high, low, close, stock_volume FROM loaded_bars"""
+
+CLEAN_WEEKLY_BARS_SQL = "WITH " + CLEAN_BARS_SQL + "\nSELECT * FROM clean_weekly_bars"
+
+WEEKLY_RETURNS_SQL = "WITH " + CLEAN_BARS_SQL + "\nSELECT * FROM weekly_returns"
+
+YEARLY_COMPANY_SUMMARY_SQL = "WITH " + CLEAN_BARS_SQL + """
+SELECT symbol, CAST(year(date) AS INTEGER) AS year, arg_min(open, date) AS first_open,
+       arg_max(close, date) AS last_close, max(high) AS high, min(low) AS low,
+       CAST(sum(volume) AS BIGINT) AS total_volume, count(*) AS weeks,
+       CASE WHEN arg_min(open, date) > 0 THEN arg_max(close, date) / arg_min(open, date) - 1 END AS year_return
+FROM clean_weekly_bars GROUP BY symbol, year(date)"""
+
+MONTHLY_OHLC_ROLLUP_SQL = "WITH " + CLEAN_BARS_SQL + """
+SELECT symbol, CAST(date_trunc('month', date) AS DATE) AS month, arg_min(open, date) AS open,
+       max(high) AS high, min(low) AS low, arg_max(close, date) AS close,
+       CAST(sum(volume) AS BIGINT) AS volume, count(*) AS weeks
+FROM clean_weekly_bars GROUP BY symbol, date_trunc('month', date)"""
+
+MOVING_AVERAGE_CLOSE_SQL = "WITH " + CLEAN_BARS_SQL + """
+SELECT symbol, week_start, close, sma_10, CASE WHEN sma_10 IS NOT NULL THEN close > sma_10 END AS above
+FROM (SELECT symbol, week_start, close,
+             CASE WHEN count(*) OVER w = 10 THEN avg(close) OVER w END AS sma_10
+      FROM clean_weekly_bars
+      WINDOW w AS (PARTITION BY symbol ORDER BY week_start ROWS BETWEEN 9 PRECEDING AND CURRENT ROW))"""
+
+ROLLING_52_WEEK_RANGE_SQL = "WITH " + CLEAN_BARS_SQL + """
+SELECT a.symbol, a.week_start, max(b.high) AS high_52w, min(b.low) AS low_52w,
+       1 - any_value(a.close) / max(b.high) AS pct_below_high, count(*) AS weeks_in_window
+FROM clean_weekly_bars a JOIN clean_weekly_bars b
+  ON a.symbol = b.symbol AND b.week_start > a.week_start - INTERVAL 364 DAY AND b.week_start <= a.week_start
+GROUP BY a.symbol, a.week_start"""
+
+ANNUAL_VOLATILITY_SQL = "WITH " + CLEAN_BARS_SQL + """
+SELECT symbol, CAST(year(week_start) AS INTEGER) AS year, count(*) AS n, stddev_samp(log_ret) * sqrt(52) AS volatility
+FROM weekly_returns WHERE log_ret IS NOT NULL
+GROUP BY symbol, year(week_start) HAVING count(*) >= 10"""
+
+YEARLY_VWAP_SQL = "WITH " + CLEAN_BARS_SQL + """
+SELECT symbol, CAST(year(date) AS INTEGER) AS year, sum(close * volume) / sum(volume) AS vwap,
+       CAST(sum(volume) AS BIGINT) AS volume
+FROM clean_weekly_bars WHERE volume > 0 GROUP BY symbol, year(date)"""
+
+MISSING_WEEK_GAPS_SQL = "WITH " + CLEAN_BARS_SQL + """
+SELECT symbol, CAST(week_start + INTERVAL 7 DAY AS DATE) AS first_missing,
+       CAST((nxt - week_start) / 7 - 1 AS INTEGER) AS missing_weeks
+FROM (SELECT symbol, week_start, lead(week_start) OVER (PARTITION BY symbol ORDER BY week_start) AS nxt
+      FROM clean_weekly_bars) WHERE nxt - week_start > 7"""
+
+STALE_SYMBOLS_SQL = "WITH " + CLEAN_BARS_SQL + """
+SELECT symbol, last_week, CAST((latest - last_week) // 7 AS INTEGER) AS weeks_behind
+FROM (SELECT symbol, max(week_start) AS last_week FROM clean_weekly_bars GROUP BY symbol),
+     (SELECT max(week_start) AS latest FROM clean_weekly_bars)
+WHERE latest - last_week > 28"""
+
+DETECT_STOCK_SPLITS_SQL = "WITH " + CLEAN_BARS_SQL + """,
+obs AS (SELECT symbol, week_start, prev / open AS observed
+        FROM (SELECT symbol, week_start, open, lag(close) OVER (PARTITION BY symbol ORDER BY week_start) AS prev
+              FROM clean_weekly_bars) WHERE open > 0 AND prev IS NOT NULL)
+SELECT symbol, week_start, observed,
+       CASE WHEN observed BETWEEN 3 * 0.9 AND 3 * 1.1 THEN 3.0
+            WHEN observed BETWEEN 2 * 0.9 AND 2 * 1.1 THEN 2.0
+            WHEN observed BETWEEN 1.5 * 0.9 AND 1.5 * 1.1 THEN 1.5 END AS ratio
+FROM obs WHERE ratio IS NOT NULL"""
+
+TOP_WEEKLY_MOVERS_SQL = "WITH " + CLEAN_BARS_SQL + """
+SELECT week_start, direction, CAST(rank AS INTEGER) AS rank, symbol, ret FROM (
+  SELECT week_start, 'up' AS direction, row_number() OVER (PARTITION BY week_start ORDER BY ret DESC, symbol) AS rank, symbol, ret
+  FROM weekly_returns WHERE ret IS NOT NULL
+  UNION ALL
+  SELECT week_start, 'down', row_number() OVER (PARTITION BY week_start ORDER BY ret ASC, symbol), symbol, ret
+  FROM weekly_returns WHERE ret IS NOT NULL) WHERE rank <= 5"""
+
+BOLLINGER_BANDS_SQL = "WITH " + CLEAN_BARS_SQL + """
+SELECT symbol, week_start, mid, mid + 2 * sd AS upper, mid - 2 * sd AS lower,
+       CASE WHEN sd > 0 THEN (close - (mid - 2 * sd)) / (4 * sd) END AS pct_b
+FROM (SELECT symbol, week_start, close, count(*) OVER w AS n, avg(close) OVER w AS mid, stddev_pop(close) OVER w AS sd
+      FROM clean_weekly_bars
+      WINDOW w AS (PARTITION BY symbol ORDER BY week_start ROWS BETWEEN 19 PRECEDING AND CURRENT ROW))
+WHERE n = 20"""
+
+VOLUME_SPIKES_SQL = "WITH " + CLEAN_BARS_SQL + """
+SELECT symbol, week_start, volume, (lv - m) / sd AS z
+FROM (SELECT symbol, week_start, volume, ln(volume + 1) AS lv,
+             count(*) OVER w AS n, avg(ln(volume + 1)) OVER w AS m, stddev_samp(ln(volume + 1)) OVER w AS sd
+      FROM clean_weekly_bars WHERE volume IS NOT NULL
+      WINDOW w AS (PARTITION BY symbol ORDER BY week_start ROWS BETWEEN 26 PRECEDING AND 1 PRECEDING))
+WHERE n = 26 AND sd > 0 AND (lv - m) / sd > 4"""
+
+OHLC_SANITY_VIOLATIONS_SQL = "WITH " + LOADED_BARS_SQL + """
+SELECT file_key, line_no, symbol, date, rules FROM (
+  SELECT file_key, line_no, symbol, date, list_filter([
+      CASE WHEN high < low THEN 'high_below_low' END,
+      CASE WHEN open < low OR open > high THEN 'open_outside' END,
+      CASE WHEN close < low OR close > high THEN 'close_outside' END,
+      CASE WHEN open <= 0 OR high <= 0 OR low <= 0 OR close <= 0 THEN 'non_positive_price' END,
+      CASE WHEN stock_volume < 0 THEN 'negative_volume' END], lambda x: x IS NOT NULL) AS rules
+  FROM loaded_bars) WHERE len(rules) > 0"""
+
+LONGEST_UP_STREAK_SQL = "WITH " + CLEAN_BARS_SQL + """,
+tagged AS (SELECT symbol, week_start, coalesce(ret > 0, false) AS up,
+                  sum(CASE WHEN coalesce(ret > 0, false) THEN 0 ELSE 1 END)
+                    OVER (PARTITION BY symbol ORDER BY week_start ROWS UNBOUNDED PRECEDING) AS grp
+           FROM weekly_returns),
+streaks AS (SELECT symbol, grp, count(*) AS weeks, min(week_start) AS start_week, max(week_start) AS end_week
+            FROM tagged WHERE up GROUP BY symbol, grp)
+SELECT symbol, CAST(weeks AS INTEGER) AS weeks, start_week, end_week FROM streaks
+QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY weeks DESC, start_week) = 1"""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tickerflow.functions.dates import week_start
 from tickerflow.operators import star as S
 from tickerflow.operators.batches import successful_loads
+from tickerflow.plans.bar_jobs import LOADED_BARS_SQL
 from tickerflow.plans.landing import landing_bars, landing_companies, loaded_bars, run_log
 from tickerflow.schemas import BAR_MEASURES, COMPANY_COLUMNS
 from tickerflow.session import scratch_path
@@ -216,3 +217,10 @@ def retire_loaded_batch(spark: SparkSession, folder: str, cutoff=None,
         cutoff = successful_loads(run_log(spark, folder)).agg(F.max("load_at")).first()[0]
     store.retire_through(cutoff)
     return store.bars().select("file_key", "line_no", "batch_at")
+
+
+# DuckDB statement of the observed-date dimension, used as an independent check.
+BUILD_DIM_DATE_SQL = "WITH " + LOADED_BARS_SQL + """
+SELECT DISTINCT date, CAST(year(date) AS BIGINT) AS year, CAST(month(date) AS BIGINT) AS month,
+       CAST(day(date) AS BIGINT) AS day, CAST(dayofweek(date) AS BIGINT) AS day_of_week
+FROM loaded_bars WHERE date IS NOT NULL"""
