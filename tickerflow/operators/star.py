@@ -64,7 +64,7 @@ def _nulls_last_key(cols: list[str]) -> Column:
     return F.struct(*parts)
 
 
-def _broadcast_checked(df: DataFrame, max_rows: int = SMALL_DIMENSION_ROWS) -> DataFrame:
+def broadcast_checked(df: DataFrame, max_rows: int = SMALL_DIMENSION_ROWS) -> DataFrame:
     saved, fits = materialize_small(df, max_rows)
     return F.broadcast(saved) if fits else saved
 
@@ -103,7 +103,7 @@ def replay_dim_company(companies: DataFrame, dedupe: bool = False) -> DataFrame:
     c = landed(companies).select(*COMPANY_COLUMNS, "batch_at")
     first = c.where(F.col("symbol").isNotNull()).groupBy("symbol").agg(
         F.min("batch_at").alias("first_batch_at"))
-    own = (c.join(first, "symbol")
+    own = (c.join(broadcast_checked(first), "symbol")
            .where(F.col("batch_at") == F.col("first_batch_at"))
            .select(*COMPANY_COLUMNS, "first_batch_at"))
     nulls = (c.where(F.col("symbol").isNull())
@@ -139,14 +139,14 @@ def replay_fact(bars: DataFrame, dim_company: DataFrame, dim_date: DataFrame,
     b = landed(bars).where(F.col("symbol").isNotNull() & F.col("date").isNotNull())
     first = dim_company.where(F.col("symbol").isNotNull()).groupBy("symbol").agg(
         F.min("first_batch_at").alias("_sym_batch"))
-    eligible = (b.join(_broadcast_checked(first), "symbol")
+    eligible = (b.join(broadcast_checked(first), "symbol")
                 .where(F.col("batch_at") >= F.col("_sym_batch"))
                 .select("symbol", "date", *BAR_MEASURES, "batch_at"))
     owners = eligible.groupBy("symbol", "date").agg(F.min("batch_at").alias("batch_at"))
     owned = eligible.join(owners, ["symbol", "date", "batch_at"], "left_semi")
-    companies = _broadcast_checked(dim_company.where(F.col("symbol").isNotNull())
+    companies = broadcast_checked(dim_company.where(F.col("symbol").isNotNull())
                                    .select("company_id", "symbol"))
-    dates = _broadcast_checked(dim_date.where(F.col("date").isNotNull()).select("date_id", "date"))
+    dates = broadcast_checked(dim_date.where(F.col("date").isNotNull()).select("date_id", "date"))
     joined = (owned.join(companies, "symbol").join(dates, "date")
               .select("company_id", "date_id", *BAR_MEASURES, "batch_at"))
     return _dedupe_fact(joined) if dedupe else joined
@@ -223,9 +223,12 @@ def next_id(dim: DataFrame, id_col: str) -> DataFrame:
 def new_facts(batch_bars: DataFrame, dim_company: DataFrame, dim_date: DataFrame,
               fact: DataFrame, dedupe: bool = False) -> DataFrame:
     """Joined bars of the batch whose (company_id, date_id) the fact lacks."""
-    companies = dim_company.select("company_id", "symbol")
-    dates = dim_date.select("date_id", "date")
+    companies = broadcast_checked(dim_company.where(F.col("symbol").isNotNull()).select("company_id", "symbol"))
+    dates = broadcast_checked(dim_date.where(F.col("date").isNotNull()).select("date_id", "date"))
     joined = (batch_bars.join(companies, "symbol").join(dates, "date")
-              .select("company_id", "date_id", *BAR_MEASURES))
-    fresh = joined.join(fact.select("company_id", "date_id").distinct(), ["company_id", "date_id"], "left_anti")
+              .select("company_id", "date_id", *BAR_MEASURES)).checkpoint(eager=True)
+    # Only stored keys on the batch's dates can collide, so the fact is pruned to them first.
+    touched = broadcast_checked(joined.select("date_id").distinct())
+    stored = fact.join(touched, "date_id", "left_semi").select("company_id", "date_id").distinct()
+    fresh = joined.join(stored, ["company_id", "date_id"], "left_anti")
     return _dedupe_fact(fresh) if dedupe else fresh

@@ -138,7 +138,7 @@ def dropped_bars_without_company(spark: SparkSession, folder: str) -> DataFrame:
     first = _symbol_first_batches(companies)
     date_first = (b.where(F.col("date").isNotNull()).groupBy("date")
                   .agg(F.min("batch_at").alias("_date_batch")))
-    j = b.join(first, "symbol", "left").join(date_first, "date", "left")
+    j = b.join(S.broadcast_checked(first), "symbol", "left").join(date_first, "date", "left")
     dropped = j.where(F.col("_sym_batch").isNull() | (F.col("_sym_batch") > F.col("batch_at")))
     return dropped.groupBy("batch_at", "symbol").agg(
         F.count(F.lit(1)).alias("bars"),
@@ -150,7 +150,7 @@ def price_revisions_ignored(spark: SparkSession, folder: str) -> DataFrame:
     bars, companies = _landings(spark, folder)
     first = _symbol_first_batches(companies)
     e = (S.landed(bars).where(F.col("symbol").isNotNull() & F.col("date").isNotNull())
-         .join(first, "symbol").where(F.col("batch_at") >= F.col("_sym_batch"))
+         .join(S.broadcast_checked(first), "symbol").where(F.col("batch_at") >= F.col("_sym_batch"))
          .select("symbol", "date", *BAR_MEASURES, "batch_at"))
     owners = e.groupBy("symbol", "date").agg(F.min("batch_at").alias("_owner"))
     e = e.join(owners, ["symbol", "date"])
@@ -162,8 +162,9 @@ def price_revisions_ignored(spark: SparkSession, folder: str) -> DataFrame:
         cond = cond & later[c].eqNullSafe(s_alias[f"s_{c}"])
     changed = later.join(s_alias, cond, "left_anti")
     stored_close = stored.groupBy("symbol", "date").agg(F.min("close").alias("stored_close"))
-    dim = S.replay_dim_company(companies).where(F.col("symbol").isNotNull()).select("symbol")
-    out = changed.join(stored_close, ["symbol", "date"]).join(dim, "symbol")
+    rows_per_symbol = (S.replay_dim_company(companies).where(F.col("symbol").isNotNull())
+                       .select("symbol", "company_id"))
+    out = changed.join(stored_close, ["symbol", "date"]).join(S.broadcast_checked(rows_per_symbol), "symbol")
     return out.select("batch_at", "symbol", "date",
                       *[F.col(c).alias(f"new_{c}") for c in ("open", "high", "low", "close")],
                       F.col("stock_volume").alias("new_volume"), "stored_close")
@@ -179,7 +180,7 @@ def profile_drift_ignored(spark: SparkSession, folder: str) -> DataFrame:
         F.collect_list(F.struct(*[F.col(c) for c in others])).alias("_stored"))
     cand = (S.landed(companies).where(F.col("symbol").isNotNull())
             .select(*COMPANY_COLUMNS, "batch_at").distinct()
-            .join(stored, "symbol").where(F.col("batch_at") > F.col("_sym_batch")))
+            .join(S.broadcast_checked(stored), "symbol").where(F.col("batch_at") > F.col("_sym_batch")))
 
     def matches(c):
         return lambda s: s[c].eqNullSafe(F.col(c))

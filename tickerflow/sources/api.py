@@ -33,12 +33,17 @@ def plan_requests(entries: DataFrame, feeds: DataFrame) -> DataFrame:
     """One request per (active symbol, enabled feed) with the filled-in URL."""
     enabled = feeds.where(F.col("enabled")).select("feed", "api_function", "url_template",
                                                    "raw_prefix", "min_interval_ms")
-    plan = active_symbols(entries).crossJoin(F.broadcast(enabled))
+    plan = active_symbols(entries).crossJoin(_broadcast_if_small(enabled))
     return plan.select("symbol", "feed",
                        fill_url(F.col("url_template"), F.col("api_function"), F.col("symbol")).alias("url"),
                        "lists", "raw_prefix", "min_interval_ms")
 
 
+def _broadcast_if_small(df: DataFrame, max_rows: int = 10_000) -> DataFrame:
+    """Broadcast a feed list only after checking it is a small table."""
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+
+
 def normalize_body(body: str) -> str:
     """Re-serialize a JSON body so that a repeated key keeps only its last value."""
     try:
