@@ -333,3 +333,76 @@ streaks AS (SELECT symbol, grp, count(*) AS weeks, min(week_start) AS start_week
             FROM tagged WHERE up GROUP BY symbol, grp)
 SELECT symbol, CAST(weeks AS INTEGER) AS weeks, start_week, end_week FROM streaks
 QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY weeks DESC, start_week) = 1"""
+
+# Detected splits and split-adjusted bars, as a correlated product of later ratios.
+ADJUSTED_SQL = CLEAN_BARS_SQL + r""",
+splits AS (
+  SELECT symbol, week_start, observed,
+         CASE WHEN observed BETWEEN 2.7 AND 3.3 THEN 3.0
+              WHEN observed BETWEEN 1.8 AND 2.2 THEN 2.0
+              WHEN observed BETWEEN 1.35 AND 1.65 THEN 1.5 END AS ratio
+  FROM (SELECT symbol, week_start, prev / open AS observed
+        FROM (SELECT symbol, week_start, open, lag(close) OVER (PARTITION BY symbol ORDER BY week_start) AS prev
+              FROM clean_weekly_bars) WHERE open > 0 AND prev IS NOT NULL)
+  WHERE observed BETWEEN 1.35 AND 1.65 OR observed BETWEEN 1.8 AND 2.2 OR observed BETWEEN 2.7 AND 3.3
+), adjusted AS (
+  SELECT c.symbol, c.week_start, f.factor,
+         c.open / f.factor AS adj_open, c.high / f.factor AS adj_high, c.low / f.factor AS adj_low,
+         c.close / f.factor AS adj_close, c.volume * f.factor AS adj_volume
+  FROM clean_weekly_bars c,
+       LATERAL (SELECT coalesce(product(s.ratio), 1.0) AS factor FROM splits s
+                WHERE s.symbol = c.symbol AND s.week_start > c.week_start) f
+), adj_returns AS (
+  SELECT symbol, week_start, adj_close / p - 1 AS ret
+  FROM (SELECT symbol, week_start, adj_close,
+               lag(adj_close) OVER (PARTITION BY symbol ORDER BY week_start) AS p,
+               lag(week_start) OVER (PARTITION BY symbol ORDER BY week_start) AS pw
+        FROM adjusted)
+  WHERE week_start - pw = 7 AND p > 0
+), ew_index AS (
+  SELECT week_start, constituents, mean_ret,
+         100 * exp(sum(ln(1 + mean_ret)) OVER (ORDER BY week_start ROWS UNBOUNDED PRECEDING)) AS level
+  FROM (SELECT week_start, count(*) AS constituents, avg(ret) AS mean_ret FROM adj_returns GROUP BY week_start)
+)"""
+
+SPLIT_ADJUSTED_PRICES_SQL = "WITH " + ADJUSTED_SQL + "\nSELECT * FROM adjusted"
+
+ADJUSTED_RETURNS_SQL = "WITH " + ADJUSTED_SQL + "\nSELECT * FROM adj_returns"
+
+EQUAL_WEIGHT_INDEX_SQL = "WITH " + ADJUSTED_SQL + "\nSELECT * FROM ew_index"
+
+BETA_TO_INDEX_SQL = "WITH " + ADJUSTED_SQL + """
+SELECT symbol, count(*) AS n,
+       CASE WHEN var_samp(m) > 0 THEN covar_samp(r, m) / var_samp(m) END AS beta,
+       CASE WHEN var_samp(m) > 0 AND var_samp(r) > 0 THEN corr(r, m) END AS corr
+FROM (SELECT a.symbol, a.ret AS r, i.mean_ret AS m FROM adj_returns a JOIN ew_index i USING (week_start))
+GROUP BY symbol HAVING count(*) >= 26"""
+
+RELATIVE_STRENGTH_RANK_SQL = "WITH " + ADJUSTED_SQL + """
+SELECT symbol, week_start, r52, percent_rank() OVER (PARTITION BY week_start ORDER BY r52) AS pct_rank
+FROM (SELECT a.symbol, a.week_start, a.adj_close / b.adj_close - 1 AS r52
+      FROM adjusted a JOIN adjusted b ON a.symbol = b.symbol AND b.week_start = a.week_start - 364
+      WHERE b.adj_close > 0)"""
+
+MAX_DRAWDOWN_SQL = "WITH " + ADJUSTED_SQL + """,
+dd AS (SELECT symbol, week_start, adj_close, peak, 1 - adj_close / peak AS d
+       FROM (SELECT symbol, week_start, adj_close,
+                    max(adj_close) OVER (PARTITION BY symbol ORDER BY week_start ROWS UNBOUNDED PRECEDING) AS peak
+             FROM adjusted)),
+worst AS (SELECT symbol, max(d) AS max_drawdown FROM dd GROUP BY symbol),
+trough AS (SELECT dd.symbol, w.max_drawdown, min(dd.week_start) AS trough_week
+           FROM dd JOIN worst w ON dd.symbol = w.symbol AND dd.d = w.max_drawdown GROUP BY dd.symbol, w.max_drawdown)
+SELECT t.symbol, t.max_drawdown,
+       (SELECT min(x.week_start) FROM dd x, dd y
+        WHERE x.symbol = t.symbol AND y.symbol = t.symbol AND y.week_start = t.trough_week
+          AND x.week_start <= t.trough_week AND x.adj_close = y.peak) AS peak_week,
+       t.trough_week
+FROM trough t"""
+
+RETURN_OUTLIERS_MAD_SQL = "WITH " + CLEAN_BARS_SQL + """,
+r AS (SELECT symbol, week_start, ret FROM weekly_returns WHERE ret IS NOT NULL),
+m AS (SELECT symbol, median(ret) AS med FROM r GROUP BY symbol),
+d AS (SELECT r.symbol, r.week_start, r.ret, m.med FROM r JOIN m USING (symbol)),
+mad AS (SELECT symbol, median(abs(ret - med)) AS mad FROM d GROUP BY symbol)
+SELECT symbol, week_start, ret, (ret - med) / (1.4826 * mad) AS robust_z
+FROM d JOIN mad USING (symbol) WHERE mad > 0 AND abs((ret - med) / (1.4826 * mad)) > 5"""
