@@ -24,11 +24,20 @@ def _lowest(rows, cols):
     return min(rows, key=key)
 
 
-def merge_all(bars: list[dict], companies: list[dict], dedupe: bool = False):
-    """Replay every batch; returns (dim_date, dim_company, fact) as lists of dicts."""
+def merge_all(bars: list[dict], companies: list[dict], dedupe: bool = False, log: list | None = None):
+    """Replay every batch; returns (dim_date, dim_company, fact) as lists of dicts.
+
+    When ``log`` is a list, one entry per batch is appended with what the
+    reports need: the batch, its bars and profiles, the dates it added, the
+    symbols and profiles stored before it and after its company merge, and
+    the fact rows stored before it.
+    """
     batches = sorted({r["batch_at"] for r in bars + companies if r["batch_at"] is not None})
     dim_date, dim_company, fact = [], [], []
     for b in batches:
+        companies_before = [dict(r) for r in dim_company]
+        fact_before = list(fact)
+        dates_before = {r["date"] for r in dim_date if r["date"] is not None}
         bb = [r for r in bars if r["batch_at"] == b]
         cb = [r for r in companies if r["batch_at"] == b]
         stored_dates = {r["date"] for r in dim_date if r["date"] is not None}
@@ -63,6 +72,13 @@ def merge_all(bars: list[dict], companies: list[dict], dedupe: bool = False):
                 by_key.setdefault((j["company_id"], j["date_id"]), []).append(j)
             fresh = [_lowest(js, MEASURES) for js in by_key.values()]
         fact.extend(fresh)
+        if log is not None:
+            log.append({"batch": b, "bars": bb, "companies": cb,
+                        "dates_added": {d for d in staged if d is not None and d not in dates_before},
+                        "symbols_after": {r["symbol"] for r in dim_company if r["symbol"] is not None},
+                        "companies_before": companies_before, "fact_before": fact_before,
+                        "dim_company": [dict(r) for r in dim_company],
+                        "date_ids": dict(date_ids)})
     return dim_date, dim_company, fact
 
 
