@@ -32,3 +32,13 @@ def anti_join_small(big: DataFrame, small: DataFrame, on: list[str],
                     max_rows: int = 2_000_000) -> DataFrame:
     """Rows of ``big`` with no match in ``small``, broadcasting ``small`` if it fits."""
     return join_small(big, small, on, "left_anti", max_rows)
+
+
+def union_all(frames: list[DataFrame]) -> DataFrame:
+    """Stack frames by column position, keeping duplicates (an empty list is an error)."""
+    if not frames:
+        raise ValueError("union_all needs at least one frame")
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.union(f)
+    return out

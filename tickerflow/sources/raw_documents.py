@@ -151,3 +151,19 @@ def flatten_company_overviews(docs: DataFrame) -> DataFrame:
         p["Industry"].alias("industry"),
         to_long_truncating(p["MarketCapitalization"]).alias("market_capitalization"),
     )
+
+
+def read_raw_objects(spark, path: str, glob: str = "*.json", one_per_line: bool = False):
+    """Raw objects under a prefix as ``object_key, landed_at, body`` rows.
+
+    Files are listed recursively and filtered by ``glob`` (for example
+    ``*.json``; the filter is case-sensitive, like the key test).  Each file
+    is one document, or one document per line with ``one_per_line``.  The
+    object key is the file path and ``landed_at`` its modification time.
+    """
+    reader = (spark.read.format("text").option("recursiveFileLookup", "true")
+              .option("pathGlobFilter", glob).option("wholetext", str(not one_per_line).lower()))
+    df = reader.load(path)
+    return df.select(F.col("_metadata.file_path").alias("object_key"),
+                     F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
+                     F.col("value").alias("body"))
