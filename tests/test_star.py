@@ -30,14 +30,17 @@ def _spark_view(star):
 def _golden(spark):
     # Invented rows of the two-batch case: batch 1 is the initial load.
     b1, b2 = dt.datetime(2024, 1, 6, 12), dt.datetime(2024, 1, 13, 12)
-    d = lambda day: dt.datetime(2024, 1, day)
+    def d(day):
+        return dt.datetime(2024, 1, day)
+
     bars = [("AAA", d(5), 1.0, 1.0, 1.0, 11.0, 10, b1), ("AAA", d(10), 1.0, 1.0, 1.0, 12.0, 10, b1),
             ("BBB", d(5), 1.0, 1.0, 1.0, 20.5, 10, b1), ("ZZZ", d(7), 1.0, 1.0, 1.0, 1.0, 10, b1),
             ("AAA", d(5), 1.0, 1.0, 1.0, 11.5, 10, b2), ("AAA", d(12), 1.0, 1.0, 1.0, 13.0, 10, b2),
             ("BBB", d(12), 1.0, 1.0, 1.0, 21.0, 10, b2), ("BBB", d(12), 1.0, 1.0, 1.0, 21.0, 10, b2),
             ("CCC", d(12), 1.0, 1.0, 1.0, 5.0, 10, b2)]
-    prof = lambda s, cap, b: (s, "Common Stock", f"{s} Corp", "Makes things", "XA", "USD", "USA",
-                              "INDUSTRY", "BOLTS", cap, b)
+    def prof(s, cap, b):
+        return (s, "Common Stock", f"{s} Corp", "Makes things", "XA", "USD", "USA", "INDUSTRY", "BOLTS", cap, b)
+
     comps = [prof("AAA", 1000, b1), prof("BBB", None, b1), prof("AAA", 2000, b2),
              prof("CCC", 300, b2), prof("CCC", 310, b2)]
     return spark.createDataFrame(bars, BAR_SCHEMA), spark.createDataFrame(comps, COMPANY_SCHEMA)

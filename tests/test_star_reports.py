@@ -5,7 +5,6 @@ from collections import Counter, defaultdict
 import pytest
 
 from tests import sequential_merge as M
-from tickerflow.functions.dates import week_start  # noqa: F401
 from tickerflow.plans import star_jobs as SJ
 from tickerflow.plans.landing import landing_bars, landing_companies
 

@@ -48,7 +48,3 @@ def _assign_batch_by_join(df: DataFrame, loads: DataFrame, ts_col: str, out_col:
               .groupBy("_ts").agg(F.min("load_at").alias(out_col)))
     return df.join(firsts, df[ts_col].eqNullSafe(firsts["_ts"]), "left").drop("_ts")
 
-
-def batch_for_timestamp(run_log: DataFrame, ts: Column) -> Column:
-    """Expression form of the lookup for use inside a select (needs ``_loads``)."""
-    return _first_at_or_after(F.col("_loads"), ts)

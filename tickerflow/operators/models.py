@@ -30,10 +30,9 @@ from pyspark.sql import functions as F
 def lagged_examples(returns: DataFrame) -> DataFrame:
     """(symbol, week_start, r, r1, r2) where the returns 7 and 14 days earlier exist."""
     w = Window.partitionBy("symbol").orderBy(F.unix_date("week_start"))
-    back = lambda d: w.rangeBetween(-d, -d)
     ex = returns.select("symbol", "week_start", F.col("ret").alias("r"),
-                        F.first("ret").over(back(7)).alias("r1"),
-                        F.first("ret").over(back(14)).alias("r2"))
+                        F.first("ret").over(w.rangeBetween(-7, -7)).alias("r1"),
+                        F.first("ret").over(w.rangeBetween(-14, -14)).alias("r2"))
     return ex.where(F.col("r").isNotNull() & F.col("r1").isNotNull() & F.col("r2").isNotNull())
 
 

@@ -67,7 +67,8 @@ def detect_stock_splits(spark: SparkSession, folder: str) -> DataFrame:
 
 def _adjusted(spark: SparkSession, folder: str) -> DataFrame:
     clean = clean_bars(spark, folder)
-    return B.split_adjusted_prices(clean, B.detect_stock_splits(clean))
+    splits = B.detect_stock_splits(clean).checkpoint(eager=True)
+    return B.split_adjusted_prices(clean, splits).checkpoint(eager=True)
 
 
 def split_adjusted_prices(spark: SparkSession, folder: str) -> DataFrame:

@@ -53,7 +53,9 @@ def landing_companies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_bars(spark: SparkSession, folder: str) -> DataFrame:
-    return clean_weekly_bars(loaded_bars(spark, folder))
+    """Clean weekly bars, checkpointed: one row per symbol-week, far smaller than the
+    loaded lines, and read several times by most analytics."""
+    return clean_weekly_bars(loaded_bars(spark, folder)).checkpoint(eager=True)
 
 
 def returns(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,8 +13,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickerflow.operators import star as S
 from tickerflow.plans.landing import landing_bars, landing_companies
 from tickerflow.plans.loads import IncrementalLoader
+from tickerflow.plans.star_jobs import write_star
 from tickerflow.plans.transform import transform
 from tickerflow.schemas import RAW_DOC_SCHEMA
 from tickerflow.session import scratch_path
@@ -22,7 +24,6 @@ from tickerflow.sources import api
 from tickerflow.sources.tables import read_table
 from tickerflow.streaming import ingest as I
 from tickerflow.streaming.sources import csv_file_stream, lines_of_files
-from tickerflow.streaming.tables import read_epochs
 
 TABLE_NAMES = ("dim_date", "dim_company", "fact_weekly_stock_price")
 
@@ -67,9 +68,6 @@ def end_to_end_refresh(spark: SparkSession, folder: str, transport: api.Transpor
     I.drain(I.ingest_bar_stream(bar_stream, run_log, bar_paths))
     I.drain(I.ingest_company_stream(comp_stream, run_log, comp_paths))
 
-    from tickerflow.operators import star as S
-    from tickerflow.plans.star_jobs import write_star
-
     history = S.replay_star(landing_bars(spark, folder).checkpoint(eager=True),
                             landing_companies(spark, folder).checkpoint(eager=True))
     star_root = f"{root}/star"
@@ -77,8 +75,8 @@ def end_to_end_refresh(spark: SparkSession, folder: str, transport: api.Transpor
     before = {n: t.count() for n, t in zip(TABLE_NAMES, (stored.dim_date, stored.dim_company, stored.fact))}
 
     batch = load_at or datetime.now().replace(microsecond=0)
-    new_bars = read_epochs(spark, bar_paths.table("stock_info"), RAW_DOC_SCHEMA).where(F.col("batch_at").isNull())
-    new_comps = read_epochs(spark, comp_paths.table("company_info"), RAW_DOC_SCHEMA).where(F.col("batch_at").isNull())
+    new_bars = spark.read.parquet(bar_paths.table("stock_info")).where(F.col("batch_at").isNull())
+    new_comps = spark.read.parquet(comp_paths.table("company_info")).where(F.col("batch_at").isNull())
     added = IncrementalLoader(spark, star_root).merge(
         new_bars.drop("batch_at", "epoch"), new_comps.drop("batch_at", "epoch"), batch)
     rows = [(n, before[n], added[k], before[n] + added[k])

@@ -68,9 +68,9 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 
 def local_path(path: str) -> str | None:
-    """The local filesystem path of a ``file:`` or plain path, else None."""
+    """The local filesystem path of a ``file:`` URI or a plain path; None for other schemes."""
     if path.startswith("file:"):
-        return path[len("file:"):].lstrip("/") and "/" + path[len("file:"):].lstrip("/")
+        return "/" + path[len("file:"):].lstrip("/")
     if "://" in path:
         return None
     return os.path.abspath(path)
