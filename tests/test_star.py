@@ -95,3 +95,16 @@ def test_replaying_a_batch_adds_nothing(spark, tmp_path):
                          comps.where(F.col("batch_at") == F.lit(b)).drop("batch_at"), b)
     assert again == {"dim_date": 0, "dim_company": 0, "fact": 0}
     assert _spark_view(loader.star()) == _spark_view(S.replay_star(bars, comps))
+
+
+def test_retire_keeps_later_and_pending_rows(spark, small, tmp_path):
+    from tickerflow.plans import star_jobs
+    from tickerflow.plans.landing import landing_bars
+
+    bars = landing_bars(spark, small)
+    batches = sorted({r["batch_at"] for r in bars.select("batch_at").distinct().collect() if r["batch_at"]})
+    cutoff = batches[len(batches) // 2]
+    left = star_jobs.retire_loaded_batch(spark, small, cutoff=cutoff, landing_root=str(tmp_path / "landing"))
+    want = bars.where(F.col("batch_at").isNull() | (F.col("batch_at") > F.lit(cutoff)))
+    assert sorted(tuple(r) for r in left.collect()) == sorted(
+        tuple(r) for r in want.select("file_key", "line_no", "batch_at").collect())

@@ -1,10 +1,11 @@
 """Stored landing tables and the weekly incremental load against stored star tables.
 
-Landing tables are Parquet folders partitioned by ``batch_key`` (the load
-that takes the rows, ``pending`` while unknown).  Retiring a batch appends
-it to ``retired_batches``; readers skip retired batches, so a merge never
-removes rows that landed while it ran, and a rerun of an interrupted load
-simply finds the batch not yet retired and completes it.
+Landing tables are Parquet folders whose rows carry ``batch_at`` (the load
+that takes them, NULL while unknown), sorted by it inside each file so that
+row-group statistics let a reader skip other batches.  Retiring a batch
+appends it to ``retired_batches``; readers skip retired batches, so a merge
+never removes rows that landed while it ran, and a rerun of an interrupted
+load simply finds the batch not yet retired and completes it.
 
 ``IncrementalLoader.merge`` runs one batch: dates, then companies, then
 facts resolved against the updated dimensions.  Each step materializes its
@@ -23,13 +24,6 @@ from tickerflow.operators import star as S
 from tickerflow.operators.keys import assign_surrogate_keys
 from tickerflow.schemas import COMPANY_COLUMNS
 
-PENDING = "pending"
-
-
-def batch_key(c) -> F.Column:
-    return F.coalesce(F.date_format(c, "yyyy-MM-dd'T'HH-mm-ss-SSSSSS"), F.lit(PENDING))
-
-
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -48,8 +42,7 @@ class LandingStore:
         return f"{self.root}/{name}"
 
     def _append(self, df: DataFrame, name: str) -> None:
-        (df.withColumn("batch_key", batch_key(F.col("batch_at")))
-         .write.mode("append").partitionBy("batch_key").parquet(self._path(name)))
+        df.sortWithinPartitions("batch_at").write.mode("append").parquet(self._path(name))
 
     def append_bars(self, df: DataFrame) -> None:
         self._append(df, "stock_info")
@@ -90,7 +83,7 @@ class LandingStore:
     def _live(self, name: str) -> DataFrame:
         df = self._read(name)
         gone = self.retired().select("batch_at")
-        return df.join(F.broadcast(gone), "batch_at", "left_anti").drop("batch_key")
+        return df.join(F.broadcast(gone), "batch_at", "left_anti")
 
     def bars(self) -> DataFrame:
         return self._live("stock_info")

@@ -54,8 +54,24 @@ def initial_load_star(spark: SparkSession, folder: str, out_root: str | None = N
 
 
 def incremental_load_star(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
-    """Final fact rows after replaying every batch, with the batch that inserted each."""
-    star = replayed_star(spark, folder, False, out_root)
+    """Final fact rows after merging every batch, with the batch that inserted each.
+
+    The landed rows go to a landing store, every batch is merged (dates,
+    then companies, then facts against the updated dimensions), the bars
+    dropped for lack of a company are reported, and only then are the
+    merged batches retired from landing.
+    """
+    from tickerflow.plans.loads import LandingStore
+
+    root = (out_root or scratch_path(spark, "incremental")).rstrip("/")
+    bars, companies = _landings(spark, folder)
+    store = LandingStore(spark, f"{root}/landing")
+    store.append_bars(bars)
+    store.append_companies(companies)
+    landed_bars, landed_companies = store.bars(), store.companies()
+    star = write_star(S.replay_star(landed_bars, landed_companies), f"{root}/star")
+    dropped_bars(landed_bars, landed_companies).write.mode("overwrite").parquet(f"{root}/reports/dropped_bars")
+    store.retire(landed_bars.select("batch_at").unionByName(landed_companies.select("batch_at")))
     return S.fact_with_dimensions(star).select(*FACT_OUTPUT, "batch_at")
 
 
@@ -131,20 +147,25 @@ def _symbol_first_batches(companies: DataFrame) -> DataFrame:
             .groupBy("symbol").agg(F.min("batch_at").alias("_sym_batch")))
 
 
-def dropped_bars_without_company(spark: SparkSession, folder: str) -> DataFrame:
-    """Bars the fact join drops because no stored company carries their symbol yet."""
-    bars, companies = _landings(spark, folder)
+def dropped_bars(bars: DataFrame, companies: DataFrame) -> DataFrame:
+    """Per batch and symbol: bars whose symbol no stored company carries after the batch's merge."""
     b = S.landed(bars)
     first = _symbol_first_batches(companies)
     date_first = (b.where(F.col("date").isNotNull()).groupBy("date")
                   .agg(F.min("batch_at").alias("_date_batch")))
     j = b.join(S.broadcast_checked(first), "symbol", "left").join(date_first, "date", "left")
-    dropped = j.where(F.col("_sym_batch").isNull() | (F.col("_sym_batch") > F.col("batch_at")))
-    return dropped.groupBy("batch_at", "symbol").agg(
+    gone = j.where(F.col("_sym_batch").isNull() | (F.col("_sym_batch") > F.col("batch_at")))
+    return gone.groupBy("batch_at", "symbol").agg(
         F.count(F.lit(1)).alias("bars"),
         F.count(F.when(F.col("_date_batch") == F.col("batch_at"), 1)).alias("dates_added"))
 
 
+def dropped_bars_without_company(spark: SparkSession, folder: str) -> DataFrame:
+    """Bars the fact join drops because no stored company carries their symbol yet."""
+    bars, companies = _landings(spark, folder)
+    return dropped_bars(bars, companies)
+
+
 def price_revisions_ignored(spark: SparkSession, folder: str) -> DataFrame:
     """Later bars for a stored (company, date) whose values differ from every stored row."""
     bars, companies = _landings(spark, folder)
