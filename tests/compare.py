@@ -3,35 +3,50 @@
 from __future__ import annotations
 
 import datetime as dt
+import decimal
 import math
 import os
 
 import duckdb
-import pandas as pd
 
 TABLES = ("api_feeds", "run_log", "watchlist_entries", "series_docs", "overview_docs",
           "bar_lines", "company_files")
 
 
-def duck(folder: str, sql: str) -> pd.DataFrame:
+class Result:
+    """Rows of a DuckDB result as Python values, with column names."""
+
+    def __init__(self, cursor):
+        self.columns = [d[0] for d in cursor.description]
+        self.rows = cursor.fetchall()
+
+
+def duck(folder: str, sql: str) -> Result:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         path = os.path.join(folder, f"{t}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).fetchdf()
+    return Result(con.execute(sql))
+
+
+def duck_frames(sql: str, **frames) -> Result:
+    con = duckdb.connect()
+    for name, pdf in frames.items():
+        con.register(name, pdf)
+    return Result(con.execute(sql))
 
 
 def _norm(v):
     if v is None:
         return None
+    if isinstance(v, decimal.Decimal):
+        v = float(v)
     if isinstance(v, float):
         if math.isnan(v):
             return None
         return float(f"{v:.9g}")
-    if isinstance(v, pd.Timestamp):
-        return v.to_pydatetime().replace(tzinfo=None)
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
     if isinstance(v, dt.date):
@@ -45,18 +60,15 @@ def _norm(v):
     return v
 
 
-def rows(df: pd.DataFrame, cols: list[str]) -> list[tuple]:
-    out = []
-    for rec in df[cols].itertuples(index=False, name=None):
-        out.append(tuple(_norm(None if (not isinstance(x, (list, tuple)) and not hasattr(x, "tolist") and pd.isna(x)) else x)
-                         for x in rec))
+def _rows(records, positions) -> list[tuple]:
+    out = [tuple(_norm(rec[i]) for i in positions) for rec in records]
     return sorted(out, key=repr)
 
 
-def assert_same_bag(spark_df, expected: pd.DataFrame, rel: float = 1e-6) -> None:
+def assert_same_bag(spark_df, expected: Result, rel: float = 1e-6) -> None:
     cols = list(spark_df.columns)
-    got = rows(spark_df.toPandas(), cols)
-    want = rows(expected, cols)
+    got = _rows([tuple(r) for r in spark_df.collect()], range(len(cols)))
+    want = _rows(expected.rows, [expected.columns.index(c) for c in cols])
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
     for g, w in zip(got, want):
         for a, b in zip(g, w):
