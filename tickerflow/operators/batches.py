@@ -27,18 +27,23 @@ def _first_at_or_after(loads: Column, ts: Column) -> Column:
 
 
 def assign_batch(df: DataFrame, run_log: DataFrame, ts_col: str = "landed_at",
-                 out_col: str = "batch_at") -> DataFrame:
+                 out_col: str = "batch_at", max_stamps: int = 5_000_000) -> DataFrame:
     """Add ``out_col``: the first successful ``load_at`` at or after ``ts_col``.
 
     NULL when no later load succeeded (the rows still wait in landing).
     """
+    from tickerflow.operators.joins import materialize_small
+
     loads = successful_loads(run_log)
     n = loads.count()
     if n > MAX_LOADS_IN_ARRAY:
         return _assign_batch_by_join(df, loads, ts_col, out_col)
     arr = loads.agg(F.array_sort(F.collect_list("load_at")).alias("_loads"))
-    tagged = df.crossJoin(F.broadcast(arr))
-    return tagged.withColumn(out_col, _first_at_or_after(F.col("_loads"), F.col(ts_col))).drop("_loads")
+    stamps = df.select(F.col(ts_col).alias("_ts")).distinct().crossJoin(F.broadcast(arr))
+    stamps = stamps.select("_ts", _first_at_or_after(F.col("_loads"), F.col("_ts")).alias(out_col))
+    saved, fits = materialize_small(stamps, max_stamps)
+    lookup = F.broadcast(saved) if fits else saved
+    return df.join(lookup, df[ts_col].eqNullSafe(lookup["_ts"]), "left").drop("_ts")
 
 
 def _assign_batch_by_join(df: DataFrame, loads: DataFrame, ts_col: str, out_col: str) -> DataFrame:

@@ -27,9 +27,8 @@ def write_star(star: S.Star, root: str) -> S.Star:
 
 
 def _landings(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    bars = landing_bars(spark, folder).checkpoint(eager=True)
-    companies = landing_companies(spark, folder).checkpoint(eager=True)
-    return bars, companies
+    """Landing rows of both feeds; each is derived from checkpointed parses, so reuse is cheap."""
+    return landing_bars(spark, folder), landing_companies(spark, folder)
 
 
 def replayed_star(spark: SparkSession, folder: str, dedupe: bool = False,
