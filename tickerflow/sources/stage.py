@@ -41,7 +41,7 @@ def parse_bar_lines(lines: DataFrame) -> DataFrame:
     and an unenclosed empty, ``NULL`` or ``null`` field is NULL.
 
     The work is laid out in successive projections (split, unquote, type,
-    judge) so that each intermediate value is computed once per line.
+    check) so that each intermediate value is computed once per line.
     """
     keys = ["file_key", "line_no", "landed_at"]
     split = lines.where(F.col("line_no") > 1).select(
