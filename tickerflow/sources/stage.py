@@ -140,9 +140,8 @@ def _records(content: Column) -> Column:
     return F.aggregate(lines, init, step, finish)
 
 
-def _company_record(rec: Column) -> Column:
-    """One CSV record as a struct of typed company columns plus its bad reason."""
-    raw = F.regexp_extract_all(rec, F.lit(_CSV_FIELD), 1)
+def _company_record(raw: Column) -> Column:
+    """The raw fields of one CSV record as typed company columns plus its bad reason."""
     vals = {}
     for i, name in enumerate(COMPANY_COLUMNS):
         f = F.get(raw, i)
@@ -168,10 +167,13 @@ def parse_company_files(files: DataFrame) -> DataFrame:
     Returns ``file_key, landed_at, records, first_bad, reason``; ``first_bad``
     is the 1-based data record number of the first bad record, or NULL.
     """
-    recs = _records(F.col("content"))
-    data = F.slice(recs, 2, F.greatest(F.size(recs) - 1, F.lit(0)))
-    typed = F.transform(data, _company_record)
-    parsed = files.select("file_key", "landed_at", typed.alias("records"))
+    recs = files.select("file_key", "landed_at", _records(F.col("content")).alias("_recs"))
+    data = F.slice("_recs", 2, F.greatest(F.size("_recs") - 1, F.lit(0)))
+    # Fields are extracted in their own pass: inside one lambda the regex
+    # would run again for every reference to the record's fields.
+    fields = recs.select("file_key", "landed_at", F.transform(
+        data, lambda r: F.regexp_extract_all(r, F.lit(_CSV_FIELD), 1)).alias("_fields"))
+    parsed = fields.select("file_key", "landed_at", F.transform("_fields", _company_record).alias("records"))
     flagged = F.filter(
         F.transform(F.col("records"), lambda r, i: F.struct((i + 1).alias("no"), r["bad_reason"].alias("why"))),
         lambda x: x["why"].isNotNull())
