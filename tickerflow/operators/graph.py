@@ -12,21 +12,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickerflow.session import durable
+
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
                          max_rounds: int = 100) -> DataFrame:
     """``node, component`` where ``component`` is the least node of the node's component."""
     e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
     both = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    both = both.checkpoint(eager=True)
+    both = both.transform(durable)
     labels = both.select(F.col("a").alias("node")).distinct().withColumn("label", F.col("node"))
-    labels = labels.checkpoint(eager=True)
+    labels = labels.transform(durable)
     for _ in range(max_rounds):
         offers = both.join(labels, both["b"] == labels["node"]).select(
             F.col("a").alias("node"), F.col("label").alias("offer"))
         new = (labels.join(offers, "node", "left")
                .groupBy("node").agg(F.least(F.min("label"), F.coalesce(F.min("offer"), F.min("label"))).alias("label")))
-        new = new.checkpoint(eager=True)
+        new = new.transform(durable)
         changed = new.join(labels.withColumnRenamed("label", "_old"), "node").where(
             F.col("label") != F.col("_old")).limit(1).count()
         labels = new

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickerflow.session import durable
+
 
 def materialize_small(df: DataFrame, max_rows: int) -> tuple[DataFrame, bool]:
     """Checkpoint ``df`` and report whether it is small enough to broadcast.
@@ -12,7 +14,7 @@ def materialize_small(df: DataFrame, max_rows: int) -> tuple[DataFrame, bool]:
     The reliable checkpoint goes to the session's checkpoint folder, so the
     small side is computed once and survives the loss of an executor.
     """
-    saved = df.checkpoint(eager=True)
+    saved = df.transform(durable)
     small = saved.limit(max_rows + 1).count() <= max_rows
     return saved, small
 

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickerflow.session import durable
+
 
 def _order_cols(df: DataFrame, order_by: list[str]) -> list:
     rest = [c for c in df.columns if c not in order_by]
@@ -29,7 +31,7 @@ def assign_surrogate_keys(df: DataFrame, id_col: str, order_by: list[str],
     ordered = df.orderBy(*_order_cols(df, order_by))
     tagged = ordered.withColumn("_pid", F.spark_partition_id()).withColumn(
         "_mono", F.monotonically_increasing_id())
-    saved = tagged.checkpoint(eager=True)
+    saved = tagged.transform(durable)
     counts = saved.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mono").alias("_first"))
     w = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_before", F.coalesce(F.sum("_n").over(w), F.lit(0)))

@@ -32,6 +32,7 @@ from tickerflow.functions.dates import day_of_week_sunday0
 from tickerflow.operators.joins import materialize_small
 from tickerflow.operators.keys import assign_surrogate_keys
 from tickerflow.schemas import BAR_MEASURES, COMPANY_COLUMNS
+from tickerflow.session import durable
 
 DIM_DATE_COLUMNS = ("date_id", "date", "year", "month", "day", "day_of_week")
 DIM_COMPANY_COLUMNS = ("company_id",) + COMPANY_COLUMNS
@@ -154,8 +155,8 @@ def replay_fact(bars: DataFrame, dim_company: DataFrame, dim_date: DataFrame,
 
 def replay_star(bars: DataFrame, companies: DataFrame, dedupe: bool = False) -> Star:
     """Merge every batch in order (set-based; see the module docstring)."""
-    dim_date = replay_dim_date(bars).checkpoint(eager=True)
-    dim_company = replay_dim_company(companies, dedupe).checkpoint(eager=True)
+    dim_date = replay_dim_date(bars).transform(durable)
+    dim_company = replay_dim_company(companies, dedupe).transform(durable)
     fact = replay_fact(bars, dim_company, dim_date, dedupe)
     return Star(dim_date, dim_company, fact)
 
@@ -226,7 +227,7 @@ def new_facts(batch_bars: DataFrame, dim_company: DataFrame, dim_date: DataFrame
     companies = broadcast_checked(dim_company.where(F.col("symbol").isNotNull()).select("company_id", "symbol"))
     dates = broadcast_checked(dim_date.where(F.col("date").isNotNull()).select("date_id", "date"))
     joined = (batch_bars.join(companies, "symbol").join(dates, "date")
-              .select("company_id", "date_id", *BAR_MEASURES)).checkpoint(eager=True)
+              .select("company_id", "date_id", *BAR_MEASURES)).transform(durable)
     # Only stored keys on the batch's dates can collide, so the fact is pruned to them first.
     touched = broadcast_checked(joined.select("date_id").distinct())
     stored = fact.join(touched, "date_id", "left_semi").select("company_id", "date_id").distinct()

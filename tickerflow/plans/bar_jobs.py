@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tickerflow.operators import bars as B
 from tickerflow.operators import companies as C
 from tickerflow.plans.landing import clean_bars, landing_bars, latest_profiles, loaded_bars, returns
+from tickerflow.session import durable
 from tickerflow.sources.stage import load_bar_files
 from tickerflow.sources.tables import read_table
 
@@ -67,8 +68,8 @@ def detect_stock_splits(spark: SparkSession, folder: str) -> DataFrame:
 
 def _adjusted(spark: SparkSession, folder: str) -> DataFrame:
     clean = clean_bars(spark, folder)
-    splits = B.detect_stock_splits(clean).checkpoint(eager=True)
-    return B.split_adjusted_prices(clean, splits).checkpoint(eager=True)
+    splits = B.detect_stock_splits(clean).transform(durable)
+    return B.split_adjusted_prices(clean, splits).transform(durable)
 
 
 def split_adjusted_prices(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,7 +85,7 @@ def equal_weight_index(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def beta_to_index(spark: SparkSession, folder: str) -> DataFrame:
-    r = adjusted_returns(spark, folder).checkpoint(eager=True)
+    r = adjusted_returns(spark, folder).transform(durable)
     return B.beta_to_index(r, B.equal_weight_index(r))
 
 

@@ -8,6 +8,7 @@ from tickerflow.operators.bars import clean_weekly_bars, weekly_returns
 from tickerflow.operators.batches import assign_batch
 from tickerflow.operators.companies import latest_profile_per_symbol
 from tickerflow.schemas import COMPANY_COLUMNS
+from tickerflow.session import durable
 from tickerflow.sources.stage import load_bar_files, load_company_files
 from tickerflow.sources.tables import read_table
 
@@ -55,7 +56,7 @@ def landing_companies(spark: SparkSession, folder: str) -> DataFrame:
 def clean_bars(spark: SparkSession, folder: str) -> DataFrame:
     """Clean weekly bars, checkpointed: one row per symbol-week, far smaller than the
     loaded lines, and read several times by most analytics."""
-    return clean_weekly_bars(loaded_bars(spark, folder)).checkpoint(eager=True)
+    return clean_weekly_bars(loaded_bars(spark, folder)).transform(durable)
 
 
 def returns(spark: SparkSession, folder: str) -> DataFrame:

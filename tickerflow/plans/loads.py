@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 from tickerflow.operators import star as S
 from tickerflow.operators.keys import assign_surrogate_keys
 from tickerflow.schemas import COMPANY_COLUMNS
+from tickerflow.session import durable
 
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark._jvm
@@ -63,7 +64,7 @@ class LandingStore:
         new = (batches.select("batch_at").where(F.col("batch_at").isNotNull()).distinct()
                .join(self.retired().select("batch_at"), "batch_at", "left_anti")
                .withColumn("retired_at", F.localtimestamp()))
-        new = new.checkpoint(eager=True)
+        new = new.transform(durable)
         new.write.mode("append").parquet(self._path("retired_batches"))
 
     def retire_through(self, cutoff) -> None:
@@ -135,7 +136,7 @@ class IncrementalLoader:
         return S.Star(self.dim_date(), self.dim_company(), self.fact())
 
     def _append(self, df: DataFrame, name: str) -> int:
-        saved = df.checkpoint(eager=True)
+        saved = df.transform(durable)
         n = saved.count()
         if n:
             saved.write.mode("append").parquet(self._path(name))

@@ -19,7 +19,7 @@ from tickerflow.plans.loads import IncrementalLoader
 from tickerflow.plans.star_jobs import write_star
 from tickerflow.plans.transform import transform
 from tickerflow.schemas import RAW_DOC_SCHEMA
-from tickerflow.session import scratch_path
+from tickerflow.session import durable, scratch_path
 from tickerflow.sources import api
 from tickerflow.sources.tables import read_table
 from tickerflow.streaming import ingest as I
@@ -33,7 +33,7 @@ def fetch_and_land(spark: SparkSession, folder: str, transport: api.Transport, o
     """Fetch every planned request and land the bodies unchanged; returns the landed responses."""
     plan = api.plan_requests(read_table(spark, folder, "watchlist_entries"),
                              read_table(spark, folder, "api_feeds"))
-    responses = api.fetch_responses(plan, transport, partitions).checkpoint(eager=True)
+    responses = api.fetch_responses(plan, transport, partitions).transform(durable)
     path = api.land_responses(responses, out_root, run_id)
     return spark.read.schema(
         "symbol string, feed string, url string, http_status int, body string, landed_at timestamp_ntz, "
@@ -56,7 +56,7 @@ def end_to_end_refresh(spark: SparkSession, folder: str, transport: api.Transpor
     root = (work_root or scratch_path(spark, "refresh")).rstrip("/")
     run_log = read_table(spark, folder, "run_log")
     landed = fetch_and_land(spark, folder, transport, f"{root}/raw", run_id)
-    docs = as_raw_documents(landed, run_id).checkpoint(eager=True)
+    docs = as_raw_documents(landed, run_id).transform(durable)
     transform(docs.where(F.col("feed") == "weekly_series").drop("feed"),
               docs.where(F.col("feed") == "company_overview").drop("feed"),
               f"{root}/stage", run_id)
@@ -68,8 +68,8 @@ def end_to_end_refresh(spark: SparkSession, folder: str, transport: api.Transpor
     I.drain(I.ingest_bar_stream(bar_stream, run_log, bar_paths))
     I.drain(I.ingest_company_stream(comp_stream, run_log, comp_paths))
 
-    history = S.replay_star(landing_bars(spark, folder).checkpoint(eager=True),
-                            landing_companies(spark, folder).checkpoint(eager=True))
+    history = S.replay_star(landing_bars(spark, folder).transform(durable),
+                            landing_companies(spark, folder).transform(durable))
     star_root = f"{root}/star"
     stored = write_star(history, star_root)
     before = {n: t.count() for n, t in zip(TABLE_NAMES, (stored.dim_date, stored.dim_company, stored.fact))}

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -74,3 +74,13 @@ def local_path(path: str) -> str | None:
     if "://" in path:
         return None
     return os.path.abspath(path)
+
+
+def durable(df: DataFrame) -> DataFrame:
+    """Materialize ``df`` with a reliable checkpoint, cutting its lineage.
+
+    The checkpoint folder comes from the session (``spark.checkpoint.dir``);
+    only a session without one gets a local folder.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

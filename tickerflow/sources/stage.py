@@ -25,6 +25,7 @@ from tickerflow.functions.casts import (
 from tickerflow.functions.dates import parse_stage_date
 from tickerflow.operators.joins import materialize_small
 from tickerflow.schemas import COMPANY_COLUMNS, COMPANY_LENGTH_LIMITS
+from tickerflow.session import durable
 
 BAR_FIELDS = ("symbol", "date", "open", "high", "low", "close", "stock_volume")
 
@@ -95,7 +96,7 @@ def load_bar_files(lines: DataFrame, max_broadcast_rows: int = 2_000_000) -> tup
     rejection pass and every later read use the stored rows instead of
     parsing again.
     """
-    parsed = parse_bar_lines(lines).checkpoint(eager=True)
+    parsed = parse_bar_lines(lines).transform(durable)
     rejected, fits = materialize_small(rejected_bar_files(parsed), max_broadcast_rows)
     good = parsed.where(F.col("bad_reason").isNull()).drop("bad_reason")
     keys = rejected.select("file_key")
@@ -186,7 +187,7 @@ def parse_company_files(files: DataFrame) -> DataFrame:
 
 def load_company_files(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Positional load of the company stage: (accepted rows, rejected files)."""
-    parsed = parse_company_files(files).checkpoint(eager=True)
+    parsed = parse_company_files(files).transform(durable)
     rejected = parsed.where(F.col("first_bad").isNotNull()).select(
         "file_key", "first_bad", "reason")
     accepted = (parsed.where(F.col("first_bad").isNull())
