@@ -23,14 +23,7 @@ from pyspark.sql import types as T
 from tickerflow.operators import star as S
 from tickerflow.operators.keys import assign_surrogate_keys
 from tickerflow.schemas import COMPANY_COLUMNS
-from tickerflow.session import durable
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs.exists(p)
-
+from tickerflow.session import durable, path_exists
 
 class LandingStore:
     """The two landing tables and the list of retired batches under one root."""
@@ -53,7 +46,7 @@ class LandingStore:
 
     def retired(self) -> DataFrame:
         path = self._path("retired_batches")
-        if _exists(self.spark, path):
+        if path_exists(self.spark, path):
             return self.spark.read.parquet(path)
         schema = T.StructType([T.StructField("batch_at", T.TimestampNTZType()),
                                T.StructField("retired_at", T.TimestampNTZType())])
@@ -77,7 +70,7 @@ class LandingStore:
 
     def _read(self, name: str) -> DataFrame:
         path = self._path(name)
-        if not _exists(self.spark, path):
+        if not path_exists(self.spark, path):
             raise FileNotFoundError(path)
         return self.spark.read.parquet(path)
 
@@ -106,7 +99,7 @@ class IncrementalLoader:
 
     def _table(self, name: str, schema: T.StructType) -> DataFrame:
         path = self._path(name)
-        if _exists(self.spark, path):
+        if path_exists(self.spark, path):
             return self.spark.read.parquet(path)
         return self.spark.createDataFrame([], schema)
 
