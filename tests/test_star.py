@@ -108,3 +108,32 @@ def test_retire_keeps_later_and_pending_rows(spark, small, tmp_path):
     want = bars.where(F.col("batch_at").isNull() | (F.col("batch_at") > F.lit(cutoff)))
     assert sorted(tuple(r) for r in left.collect()) == sorted(
         tuple(r) for r in want.select("file_key", "line_no", "batch_at").collect())
+
+
+def test_interrupted_merge_completes_on_rerun(spark, tmp_path, monkeypatch):
+    bars, comps = _golden(spark)
+    nulls = spark.createDataFrame([("AAA", None, 1.0, 1.0, 1.0, 1.0, 1, dt.datetime(2024, 1, 13, 12))], BAR_SCHEMA)
+    bars = bars.unionByName(nulls)
+    loader = IncrementalLoader(spark, str(tmp_path / "star"))
+    batches = sorted({r["batch_at"] for r in bars.select("batch_at").collect()})
+    real_append = loader._append
+
+    def failing(df, name):
+        if name == "fact_weekly_stock_price":
+            raise RuntimeError("executor lost")
+        return real_append(df, name)
+
+    for i, b in enumerate(batches):
+        lit = F.lit(b).cast("timestamp_ntz")
+        args = (bars.where(F.col("batch_at") == lit).drop("batch_at"),
+                comps.where(F.col("batch_at") == lit).drop("batch_at"), b)
+        if i == 1:
+            monkeypatch.setattr(loader, "_append", failing)
+            with pytest.raises(RuntimeError):
+                loader.merge(*args)
+            monkeypatch.setattr(loader, "_append", real_append)
+        loader.merge(*args)
+    want = S.replay_star(bars, comps)
+    assert loader.dim_date().count() == want.dim_date.count()
+    assert loader.dim_company().count() == want.dim_company.count()
+    assert _spark_view(loader.star()) == _spark_view(want)

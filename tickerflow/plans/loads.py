@@ -140,14 +140,15 @@ class IncrementalLoader:
         b = F.lit(batch_at).cast("timestamp_ntz")
         dim_date = self.dim_date()
         dates = S.new_dates(bars, dim_date)
-        if self._batch_done(b):
+        # The all-NULL date row of this batch may exist from an interrupted run.
+        if dim_date.where(F.col("date").isNull() & (F.col("first_batch_at") == b)).limit(1).count():
             dates = dates.where(F.col("date").isNotNull())
         dates = assign_surrogate_keys(dates, "date_id", ["date"], S.next_id(dim_date, "date_id"))
         added_dates = self._append(dates.select(*S.DIM_DATE_COLUMNS, b.alias("first_batch_at")), "dim_date")
 
         dim_company = self.dim_company()
         comps = S.new_companies(companies, dim_company, self.dedupe)
-        if self._batch_done(b):
+        if dim_company.where(F.col("symbol").isNull() & (F.col("first_batch_at") == b)).limit(1).count():
             comps = comps.where(F.col("symbol").isNotNull())
         comps = assign_surrogate_keys(comps, "company_id", ["symbol"], S.next_id(dim_company, "company_id"))
         added_companies = self._append(comps.select(*S.DIM_COMPANY_COLUMNS, b.alias("first_batch_at")),
