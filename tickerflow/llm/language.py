@@ -16,7 +16,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
-from pyspark.sql.window import Window
 
 WINDOW = 96
 WINDOWS_AT_ONCE = 2048
@@ -175,21 +174,20 @@ def document_probabilities(model: ByteTagger, texts: list[bytes]) -> np.ndarray:
 
 def fit_language_model(labelled: DataFrame, text_col: str, lang_col: str, docs_per_language: int = 300,
                        windows_per_doc: int = 8) -> ByteTagger | None:
-    """Train on at most ``docs_per_language`` documents of each language, chosen by the hash of their text.
+    """Train on at most ``docs_per_language`` documents of each language.
 
-    Each document gives up to ``windows_per_doc`` windows spread over its
+    Texts are dealt to that many buckets by their hash, and each bucket gives
+    its text of least hash, so copies count once and partial results stay
+    small.  Each document gives up to ``windows_per_doc`` windows spread over its
     whole length.  None when no row has both a text and a language.
     """
     rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where(
         F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
-    hashed = rows.select("lang", F.xxhash64("text").alias("order"), "text")
-    order = Window.partitionBy("lang").orderBy("order")
     spread = F.transform(F.sequence(F.lit(0), F.lit(windows_per_doc - 1)), lambda i: F.substring(
         F.col("text"), (1 + F.floor(i * F.length("text") / windows_per_doc)).cast("int"), F.lit(WINDOW)))
-    excerpts = hashed.select("lang", "order", F.array_distinct(spread).alias("parts"))
-    found = (excerpts.withColumn("place", F.row_number().over(order)).where(F.col("place") <= docs_per_language)
-             .select("lang", "parts").toPandas())
+    place = F.xxhash64("text")
+    found = (rows.groupBy("lang", F.pmod(place, F.lit(docs_per_language)).alias("bucket"))
+             .agg(F.min_by(F.array_distinct(spread), place).alias("parts")).select("lang", "parts").toPandas())
     if found.empty:
         return None
     found = found.explode("parts").sort_values(["lang", "parts"])
