@@ -19,6 +19,7 @@ import re
 from array import array
 from collections.abc import Iterable
 from contextlib import contextmanager
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +31,7 @@ from tickerflow.llm.words import WordCache
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 DOUBLE_SPACE = re.compile(r"\s\s")
-CACHED_STATES = 200_000
+CACHED_STATES = 500_000
 IDS_AT_ONCE = 1 << 16
 
 
@@ -182,10 +183,10 @@ class TextEncoder:
         self.known = WordCache(self._encode_part)
 
     def _encode_part(self, part: str) -> bytes:
-        ids: list[int] = []
-        for word in self.matches(part):
-            ids += self.transducer.encode(word.encode())
-        return array("I", ids).tobytes()
+        words = self.matches(part)
+        if len(words) > 1:
+            return b"".join(map(self.known.__getitem__, words))
+        return array("I", self.transducer.encode(part.encode())).tobytes() if words else b""
 
     def encode(self, text: str) -> np.ndarray:
         if "\0" in text or DOUBLE_SPACE.search(text):
@@ -195,6 +196,12 @@ class TextEncoder:
         return np.frombuffer(b"".join(map(self.known.__getitem__, parts)), np.uint32)
 
 
+@lru_cache(maxsize=1)
+def shared_encoder(ranks: bytes) -> TextEncoder:
+    """The encoder of this Python process, so that its tasks share what was learned of words."""
+    return TextEncoder(read_ranks(ranks))
+
+
 class StreamingDecoder:
     """Turns ids that arrive in parts into text, holding back bytes of an unfinished character."""
 
@@ -217,7 +224,7 @@ def encode_documents(docs: DataFrame, ranks_path: str | None = None, id_col: str
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
 
     def run(batches):
-        encoder = TextEncoder(read_ranks(ranks.value))
+        encoder = shared_encoder(ranks.value)
         for batch in batches:
             with no_cycle_collection():
                 ids = [encoder.encode(t or "").astype(np.int32) for t in batch.column(1).to_pylist()]
@@ -250,7 +257,7 @@ def round_trip_digests(docs: DataFrame, ranks_path: str | None = None, id_col: s
     schema = rows.selectExpr("id", "0L n_tokens", "'' ids_sha256", "'' decoded_sha256").schema
 
     def run(batches):
-        encoder = TextEncoder(read_ranks(ranks.value))
+        encoder = shared_encoder(ranks.value)
         tokens = encoder.transducer.tokens
         decimals = [str(k) for k in range(len(tokens))]
         for batch in batches:

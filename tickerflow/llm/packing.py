@@ -15,6 +15,7 @@ import os
 import zlib
 from array import array
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -50,6 +51,12 @@ class WordTokenizer:
         return b"".join(map(self.known.__getitem__, text.split()))
 
 
+@lru_cache(maxsize=1)
+def shared_tokenizer(tokenizer: str) -> WordTokenizer:
+    """The tokenizer of this Python process, so that its tasks share the words they have seen."""
+    return WordTokenizer(tokenizer)
+
+
 def document_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, id_col: str, text_col: str) -> DataFrame:
     """Every document's ids and an end mark, cut into pieces of at most ``capacity`` ids.
 
@@ -61,7 +68,7 @@ def document_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, id_col:
     schema = rows.selectExpr("id", "0 piece", "0L start", "0L length", "0L ids_crc32", "0 part", "0L place").schema
 
     def run(batches):
-        words, end = WordTokenizer(tokenizer.value), np.uint32(END_OF_DOCUMENT).tobytes()
+        words, end = shared_tokenizer(tokenizer.value), np.uint32(END_OF_DOCUMENT).tobytes()
         part, seen = TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
 
         def batch_of(owners, found, ids):
