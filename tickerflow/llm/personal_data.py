@@ -122,18 +122,20 @@ def find_personal_data(docs: DataFrame, keep: list[str], text_col: str = "text")
                                          for k in KINDS]).alias("spans"))
 
 
-def redact_personal_data(text: Column) -> Column:
-    """The text with every confirmed span replaced by its kind in brackets, one kind after another.
+def redact_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """``docs`` with every confirmed span of the text replaced by its kind in brackets, one kind after another.
 
     National ids, which need context words, are replaced only where such a
-    word stands in the text.
+    word stands in the text.  A null text stays null.
     """
+    columns, found = docs.columns, "_personal_data_matches"
     for kind in KINDS:
-        matches = _matches(text, kind)
+        text = F.col(text_col)
         confirmed = F.lit(True) if kind.score >= MIN_SCORE else F.lower(text).rlike(kind.context)
-        text = F.when((F.size(matches) > 0) & confirmed, _masked(kind, matches, F.split(text, kind.pattern, -1))
-                      ).otherwise(text)
-    return text
+        # Matches get a column of their own, so that the text's expression is never nested in itself.
+        docs = docs.withColumn(found, _matches(text, kind)).withColumn(text_col, F.when(
+            (F.size(found) > 0) & confirmed, _masked(kind, F.col(found), F.split(text, kind.pattern, -1))).otherwise(text))
+    return docs.select(*columns)
 
 
 def _masked(kind: Kind, matches: Column, gaps: Column) -> Column:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-CACHED_WORDS = 700_000
+CACHED_WORDS = 250_000
 LONGEST_WORD = 100
 
 
