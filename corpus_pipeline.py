@@ -46,7 +46,7 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace personal data in the texts by the name of its kind."""
-    return docs.withColumn("text", personal_data.redact_personal_data(F.col("text"))).withColumn(
+    return personal_data.redact_personal_data(docs).withColumn(
         "n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
