@@ -51,3 +51,8 @@ def test_unquote_and_null_tokens(spark):
 def test_symbols(spark):
     assert _one(spark, text.normalize_symbol, ["  qvtx ", "", "   ", None, "AbC"]) == ["QVTX", None, None, None, "ABC"]
     assert _one(spark, text.normalize_watch_symbol, [" $qvtx", "$$A", "$", "b "]) == ["QVTX", "$A", None, "B"]
+
+
+def test_numbers_with_type_suffixes_are_no_numbers(spark):
+    assert _one(spark, casts.to_double_strict, ["1.5d", "2f", "0x1p3", "1.5", "-.5", "1e3"]) == [
+        None, None, None, 1.5, -0.5, 1000.0]

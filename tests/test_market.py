@@ -101,3 +101,9 @@ def test_sector_model_predicts_known_labels(spark, medium):
     train = out[out["split"] == "train"]
     majority = train["actual_sector"].value_counts(normalize=True).max()
     assert (train["actual_sector"] == train["predicted_sector"]).mean() >= majority - 1e-9
+
+
+def test_long_chain_is_one_component(spark):
+    edges = spark.range(300).selectExpr("id src", "id + 1 dst")
+    rows = connected_components(edges).collect()
+    assert len(rows) == 301 and {r["component"] for r in rows} == {0}

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 NULL_TOKENS = ("NULL", "null")
 
 _INTEGER = r"^[+-]?[0-9]+$"
+_NUMBER = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 # Optional sign, digits, optional fraction: the form a legacy integer cast accepts.
 _TRUNCATABLE = r"^\s*([+-]?)([0-9]*)(\.[0-9]*)?\s*$"
 
@@ -26,10 +27,10 @@ def to_double_lenient(c: Column) -> Column:
 def to_double_strict(c: Column) -> Column:
     """A number as a double, NULL when the text is not a number.
 
-    Spark's own double syntax is accepted (sign, fraction, exponent); words
-    such as ``'None'`` fail.
+    A sign, a fraction and an exponent are accepted; words such as ``'None'``
+    and type suffixes as in ``'1.5d'`` fail.
     """
-    return F.when(c.rlike(r"^\s*[+-]?([0-9]|\.[0-9])"), c.try_cast("double"))
+    return F.when(c.rlike(_NUMBER), c.try_cast("double"))
 
 
 def to_bigint_strict(c: Column) -> Column:

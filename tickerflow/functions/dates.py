@@ -31,14 +31,13 @@ def parse_stage_date(text: Column) -> Column:
     Impossible calendar dates (``2025-02-30``) and any other form give NULL.
     """
     shaped = text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( 00:00:00)?$")
-    day = F.try_to_timestamp(F.substring(text, 1, 10), F.lit("yyyy-MM-dd"))
-    return F.when(shaped, day.cast("timestamp_ntz"))
+    return F.when(shaped, F.substring(text, 1, 10).try_cast("date").cast("timestamp_ntz"))
 
 
 def parse_iso_date(text: Column) -> Column:
     """A ``yyyy-MM-dd`` key as a date, NULL if malformed or impossible."""
     shaped = text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
-    return F.when(shaped, F.try_to_timestamp(text, F.lit("yyyy-MM-dd")).cast("date"))
+    return F.when(shaped, text.try_cast("date"))
 
 
 def run_stamp(ts: Column) -> Column:

@@ -103,7 +103,10 @@ def moving_average_close(clean: DataFrame, weeks: int = 10) -> DataFrame:
 
 
 def rolling_52_week_range(clean: DataFrame) -> DataFrame:
-    """High and low over the trailing 364 calendar days (gaps allowed)."""
+    """High and low over the trailing 364 calendar days (gaps allowed).
+
+    The distance below a high of zero is NULL.
+    """
     w = (Window.partitionBy("symbol").orderBy(F.unix_date("week_start"))
          .rangeBetween(-363, 0))
     out = clean.select(
@@ -113,7 +116,7 @@ def rolling_52_week_range(clean: DataFrame) -> DataFrame:
         F.count(F.lit(1)).over(w).alias("weeks_in_window"),
     )
     return out.select("symbol", "week_start", "high_52w", "low_52w",
-                      (1 - F.col("close") / F.col("high_52w")).alias("pct_below_high"),
+                      (1 - F.try_divide("close", "high_52w")).alias("pct_below_high"),
                       "weeks_in_window")
 
 
@@ -225,7 +228,7 @@ def equal_weight_index(returns: DataFrame) -> DataFrame:
     wk = returns.groupBy("week_start").agg(
         F.count(F.lit(1)).alias("constituents"), F.avg("ret").alias("mean_ret"))
     run = Window.orderBy("week_start").rowsBetween(Window.unboundedPreceding, 0)
-    return wk.withColumn("level", 100 * F.exp(F.sum(F.log1p("mean_ret")).over(run)))
+    return wk.withColumn("level", 100 * F.product(1 + F.col("mean_ret")).over(run))
 
 
 def beta_to_index(returns: DataFrame, index: DataFrame, min_weeks: int = 26) -> DataFrame:
@@ -310,7 +313,10 @@ def top_weekly_movers(returns: DataFrame, k: int = 5) -> DataFrame:
 
 
 def max_drawdown(adjusted: DataFrame) -> DataFrame:
-    """Largest fall from a running peak of the adjusted close, with its weeks."""
+    """Largest fall from a running peak of the adjusted close, with its weeks.
+
+    There is no fall from a peak of zero.
+    """
     upto = _rows(Window.unboundedPreceding, 0)
     before = _rows(Window.unboundedPreceding, -1)
     d = adjusted.select("symbol", "week_start", "adj_close",
@@ -318,7 +324,7 @@ def max_drawdown(adjusted: DataFrame) -> DataFrame:
                         F.max("adj_close").over(before).alias("_prev_peak"))
     new_peak = F.col("_prev_peak").isNull() | (F.col("adj_close") > F.col("_prev_peak"))
     d = d.withColumn("_peak_week", F.last(F.when(new_peak, F.col("week_start")), ignorenulls=True).over(upto))
-    d = d.withColumn("_dd", 1 - F.col("adj_close") / F.col("_peak"))
+    d = d.withColumn("_dd", F.coalesce(1 - F.try_divide("adj_close", "_peak"), F.lit(0.0)))
     best = d.groupBy("symbol").agg(F.min_by(
         F.struct(F.col("_dd").alias("max_drawdown"), F.col("_peak_week").alias("peak_week"),
                  F.col("week_start").alias("trough_week")),

@@ -2,18 +2,18 @@
 
 A load batch is identified by the ``load_at`` of a successful run.  A file
 landed at ``t`` is taken by the first successful load at or after ``t``.
-The run log has one row per manually triggered run, so its successful load
-times are gathered into one sorted array, checked for size and attached to
-every row by a broadcast; the lookup is then a per-row array search with no
-shuffle of the landed rows.
+Arrival times and load times are sorted together within each day; a day
+without a later load takes the first load of the days after it, which is one
+row per day.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
-MAX_LOADS_IN_ARRAY = 1_000_000
+from tickerflow.operators.joins import materialize_small
 
 
 def successful_loads(run_log: DataFrame) -> DataFrame:
@@ -22,34 +22,28 @@ def successful_loads(run_log: DataFrame) -> DataFrame:
             .select(F.col("load_at").cast("timestamp_ntz").alias("load_at")).distinct())
 
 
-def _first_at_or_after(loads: Column, ts: Column) -> Column:
-    return F.array_min(F.filter(loads, lambda x: x >= ts))
+def next_loads(stamps: DataFrame, loads: DataFrame, out_col: str) -> DataFrame:
+    """``_ts, out_col``: the first ``load_at`` at or after each distinct ``_ts``; NULL without one."""
+    times = (stamps.select("_ts", F.lit(None).cast("timestamp_ntz").alias("load_at"), F.lit(True).alias("_asks"))
+             .unionByName(loads.select(F.col("load_at").alias("_ts"), "load_at", F.lit(False).alias("_asks")))
+             .withColumn("_day", F.col("_ts").cast("date")))
+    later_today = Window.partitionBy("_day").orderBy("_ts").rangeBetween(Window.currentRow, Window.unboundedFollowing)
+    days_after = Window.orderBy("_day").rowsBetween(1, Window.unboundedFollowing)
+    carried = (times.where("_day is not null").groupBy("_day").agg(F.min("load_at").alias("_first"))
+               .select("_day", F.min("_first").over(days_after).alias("_carried")))
+    return (times.withColumn("_today", F.min("load_at").over(later_today)).where("_asks")
+            .join(carried, "_day", "left").select("_ts", F.coalesce("_today", "_carried").alias(out_col)))
 
 
 def assign_batch(df: DataFrame, run_log: DataFrame, ts_col: str = "landed_at",
                  out_col: str = "batch_at", max_stamps: int = 5_000_000) -> DataFrame:
     """Add ``out_col``: the first successful ``load_at`` at or after ``ts_col``.
 
-    NULL when no later load succeeded (the rows still wait in landing).
+    NULL when no later load succeeded (the rows still wait in landing) or the
+    time is NULL.  The times are looked up once per distinct value; the
+    lookup is broadcast when it has at most ``max_stamps`` rows.
     """
-    from tickerflow.operators.joins import materialize_small
-
-    loads = successful_loads(run_log)
-    n = loads.count()
-    if n > MAX_LOADS_IN_ARRAY:
-        return _assign_batch_by_join(df, loads, ts_col, out_col)
-    arr = loads.agg(F.array_sort(F.collect_list("load_at")).alias("_loads"))
-    stamps = df.select(F.col(ts_col).alias("_ts")).distinct().crossJoin(F.broadcast(arr))
-    stamps = stamps.select("_ts", _first_at_or_after(F.col("_loads"), F.col("_ts")).alias(out_col))
-    saved, fits = materialize_small(stamps, max_stamps)
+    stamps = df.select(F.col(ts_col).cast("timestamp_ntz").alias("_ts")).distinct()
+    saved, fits = materialize_small(next_loads(stamps, successful_loads(run_log), out_col), max_stamps)
     lookup = F.broadcast(saved) if fits else saved
-    return df.join(lookup, df[ts_col].eqNullSafe(lookup["_ts"]), "left").drop("_ts")
-
-
-def _assign_batch_by_join(df: DataFrame, loads: DataFrame, ts_col: str, out_col: str) -> DataFrame:
-    """Fallback for a very long run log: range join on distinct timestamps."""
-    stamps = df.select(F.col(ts_col).alias("_ts")).distinct()
-    firsts = (stamps.join(loads, F.col("load_at") >= F.col("_ts"), "left")
-              .groupBy("_ts").agg(F.min("load_at").alias(out_col)))
-    return df.join(firsts, df[ts_col].eqNullSafe(firsts["_ts"]), "left").drop("_ts")
-
+    return df.join(lookup, df[ts_col].cast("timestamp_ntz").eqNullSafe(lookup["_ts"]), "left").drop("_ts")

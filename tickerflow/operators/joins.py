@@ -15,8 +15,7 @@ def materialize_small(df: DataFrame, max_rows: int) -> tuple[DataFrame, bool]:
     small side is computed once and survives the loss of an executor.
     """
     saved = df.transform(durable)
-    small = saved.limit(max_rows + 1).count() <= max_rows
-    return saved, small
+    return saved, saved.count() <= max_rows
 
 
 def join_small(big: DataFrame, small: DataFrame, on: list[str], how: str = "inner",

@@ -111,7 +111,7 @@ def replay_dim_company(companies: DataFrame, dedupe: bool = False) -> DataFrame:
              .select(*COMPANY_COLUMNS, F.col("batch_at").alias("first_batch_at")))
     rows = own.unionByName(nulls)
     if dedupe:
-        rows = _lowest_profile(rows.withColumn("_sym", F.coalesce("symbol", F.lit(""))),
+        rows = _lowest_profile(rows.withColumn("_sym", F.coalesce(F.concat(F.lit("="), "symbol"), F.lit(""))),
                                ["first_batch_at", "_sym"]).drop("_sym")
         rows = rows.select(*COMPANY_COLUMNS, "first_batch_at")
     else:
@@ -211,7 +211,7 @@ def new_companies(batch_companies: DataFrame, dim_company: DataFrame, dedupe: bo
     rows = batch_companies.select(*COMPANY_COLUMNS).distinct()
     rows = rows.join(dim_company.select("symbol").distinct(), "symbol", "left_anti")
     if dedupe:
-        rows = _lowest_profile(rows.withColumn("_sym", F.coalesce("symbol", F.lit(""))), ["_sym"]).drop("_sym")
+        rows = _lowest_profile(rows.withColumn("_sym", F.coalesce(F.concat(F.lit("="), "symbol"), F.lit(""))), ["_sym"]).drop("_sym")
         rows = rows.select(*COMPANY_COLUMNS)
     return rows
 

@@ -3,7 +3,7 @@
 Landing tables are Parquet folders whose rows carry ``batch_at`` (the load
 that takes them, NULL while unknown), sorted by it inside each file so that
 row-group statistics let a reader skip other batches.  Retiring a batch
-appends it to ``retired_batches``; readers skip retired batches, so a merge
+appends the merged appends to ``retired_batches``; readers skip those, so a merge
 never removes rows that landed while it ran, and a rerun of an interrupted
 load simply finds the batch not yet retired and completes it.
 
@@ -16,6 +16,8 @@ nothing, so a load interrupted between steps completes on rerun.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,6 +27,10 @@ from tickerflow.operators.keys import assign_surrogate_keys
 from tickerflow.schemas import COMPANY_COLUMNS
 from tickerflow.session import durable, path_exists
 
+#: What tells the rows of one append for one batch from all others.
+LANDING_KEYS = ["batch_at", "landing_id"]
+
+
 class LandingStore:
     """The two landing tables and the list of retired batches under one root."""
 
@@ -36,7 +42,7 @@ class LandingStore:
         return f"{self.root}/{name}"
 
     def _append(self, df: DataFrame, name: str) -> None:
-        df.sortWithinPartitions("batch_at").write.mode("append").parquet(self._path(name))
+        (df.withColumn("landing_id", F.lit(uuid.uuid4().hex)).sortWithinPartitions("batch_at").write.mode("append").parquet(self._path(name)))
 
     def append_bars(self, df: DataFrame) -> None:
         self._append(df, "stock_info")
@@ -49,13 +55,18 @@ class LandingStore:
         if path_exists(self.spark, path):
             return self.spark.read.parquet(path)
         schema = T.StructType([T.StructField("batch_at", T.TimestampNTZType()),
+                               T.StructField("landing_id", T.StringType()),
                                T.StructField("retired_at", T.TimestampNTZType())])
         return self.spark.createDataFrame([], schema)
 
     def retire(self, batches: DataFrame) -> None:
-        """Record merged batches as retired (idempotent)."""
-        new = (batches.select("batch_at").where(F.col("batch_at").isNotNull()).distinct()
-               .join(self.retired().select("batch_at"), "batch_at", "left_anti")
+        """Record the merged rows' ``batch_at, landing_id`` as retired (idempotent).
+
+        Rows of the same batch that are appended later have another
+        ``landing_id`` and stay live.
+        """
+        new = (batches.select(*LANDING_KEYS).where(F.col("batch_at").isNotNull()).distinct()
+               .join(self.retired().select(*LANDING_KEYS), LANDING_KEYS, "left_anti")
                .withColumn("retired_at", F.localtimestamp()))
         new = new.transform(durable)
         new.write.mode("append").parquet(self._path("retired_batches"))
@@ -63,8 +74,8 @@ class LandingStore:
     def retire_through(self, cutoff) -> None:
         """Retire every landed batch at or before ``cutoff``."""
         cut = F.lit(cutoff).cast("timestamp_ntz")
-        batches = (self._read("stock_info").select("batch_at")
-                   .unionByName(self._read("company_info").select("batch_at"))
+        batches = (self._read("stock_info").select(*LANDING_KEYS)
+                   .unionByName(self._read("company_info").select(*LANDING_KEYS))
                    .where(F.col("batch_at") <= cut))
         self.retire(batches)
 
@@ -76,8 +87,7 @@ class LandingStore:
 
     def _live(self, name: str) -> DataFrame:
         df = self._read(name)
-        gone = self.retired().select("batch_at")
-        return df.join(F.broadcast(gone), "batch_at", "left_anti")
+        return df.join(self.retired().select(*LANDING_KEYS), LANDING_KEYS, "left_anti")
 
     def bars(self) -> DataFrame:
         return self._live("stock_info")
@@ -181,8 +191,8 @@ def load_pending_batches(loader: IncrementalLoader, store: LandingStore) -> list
                .where(F.col("batch_at").isNotNull()).distinct().orderBy("batch_at").collect()]
     for batch in batches:
         lit = F.lit(batch).cast("timestamp_ntz")
-        loader.merge(bars.where(F.col("batch_at") == lit).drop("batch_at"),
-                     companies.where(F.col("batch_at") == lit).drop("batch_at"), batch)
-        store.retire(bars.sparkSession.range(1).select(lit.alias("batch_at")))
+        own_bars, own_companies = bars.where(F.col("batch_at") == lit), companies.where(F.col("batch_at") == lit)
+        loader.merge(own_bars.drop(*LANDING_KEYS), own_companies.drop(*LANDING_KEYS), batch)
+        store.retire(own_bars.select(*LANDING_KEYS).unionByName(own_companies.select(*LANDING_KEYS)))
     return batches
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,9 +62,9 @@ def incremental_load_star(spark: SparkSession, folder: str, out_root: str | None
     dropped for lack of a company are reported, and only then are the
     merged batches retired from landing.
     """
-    from tickerflow.plans.loads import LandingStore
+    from tickerflow.plans.loads import LANDING_KEYS, LandingStore
 
-    root = (out_root or scratch_path(spark, "incremental")).rstrip("/")
+    root = f"{out_root.rstrip('/')}/{uuid.uuid4().hex}" if out_root else scratch_path(spark, "incremental")
     bars, companies = _landings(spark, folder)
     store = LandingStore(spark, f"{root}/landing")
     store.append_bars(bars)
@@ -70,7 +72,7 @@ def incremental_load_star(spark: SparkSession, folder: str, out_root: str | None
     landed_bars, landed_companies = store.bars(), store.companies()
     star = write_star(S.replay_star(landed_bars, landed_companies), f"{root}/star")
     dropped_bars(landed_bars, landed_companies).write.mode("overwrite").parquet(f"{root}/reports/dropped_bars")
-    store.retire(landed_bars.select("batch_at").unionByName(landed_companies.select("batch_at")))
+    store.retire(landed_bars.select(*LANDING_KEYS).unionByName(landed_companies.select(*LANDING_KEYS)))
     return S.fact_with_dimensions(star).select(*FACT_OUTPUT, "batch_at")
 
 

@@ -50,11 +50,13 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the session's checkpoint folder, creating a local one if unset.
 
     On a cluster ``spark.checkpoint.dir`` names shared storage and is used
-    as is.  Only a session without the setting (a laptop or a test) gets a
-    fresh local folder.
+    as is, and it is an error to leave it unset.  Only a local session (a
+    laptop or a test) gets a fresh local folder.
     """
     root = checkpoint_root(spark)
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="tickerflow-ckpt-")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
