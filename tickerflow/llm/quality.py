@@ -160,5 +160,19 @@ def score_quality(described: DataFrame, model: QualityModel | None, keep: list[s
     return rows.mapInArrow(run, schema)
 
 
+def score_texts(docs: DataFrame, model: QualityModel | None, keep: list[str], text_col: str = "text") -> DataFrame:
+    """As ``score_quality``, straight from the texts and in one pass through Python."""
+    rows = docs.select(*keep, F.col(text_col).cast("binary").alias("_text"))
+    schema = rows.select(*keep, F.lit(0.0).alias("score")).schema
+
+    def run(batches):
+        for batch in batches:
+            found = [text_statistics(t.as_py() or b"") for t in batch.column(len(keep))]
+            scores = np.full(len(found), 0.5) if model is None or not found else model.score(np.array(found))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:len(keep)], pa.array(scores)], names=schema.names)
+
+    return rows.mapInArrow(run, schema)
+
+
 def _matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy().reshape(len(column), -1) if len(column) else np.zeros((0, len(STATISTICS)))
