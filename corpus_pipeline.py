@@ -28,10 +28,9 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that are more likely bad than the quality threshold allows."""
-    described = quality.document_statistics(docs, docs.columns)
     narrow = durable(quality.document_statistics(docs, ["doc_id"]))
     model = jobs.fit_quality(narrow, read_table(spark, folder, "labels"))
-    scored = quality.score_quality(described, model, docs.columns)
+    scored = quality.score_texts(docs, model, docs.columns)
     return scored.where(F.col("score") >= jobs.GOOD_SCORE).select(*docs.columns)
 
 
