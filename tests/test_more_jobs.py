@@ -71,18 +71,20 @@ def test_ema_crossovers_match_recursion(spark, medium):
 
 
 def test_fetch_uses_transport_and_keeps_bodies(spark):
-    # Made-up plan and transport; the transport repeats a key to show normalization.
+    # Made-up plan and transport; bodies with repeated keys and odd spacing stay as they are.
     plan = spark.createDataFrame(
         [("AAA", "weekly_series", "https://example.invalid/q?function=F&symbol=AAA&apikey={apikey}", ["core"], "raw/", 0),
-         ("BBB", "weekly_series", "https://example.invalid/q?function=F&symbol=BBB&apikey={apikey}", ["core"], "raw/", 0)],
+         ("BBB", "weekly_series", "https://example.invalid/q?function=F&symbol=BBB&apikey={apikey}", ["core"], "raw/", 0),
+         ("CCC", "weekly_series", "https://example.invalid/q?function=F&symbol=CCC&apikey={apikey}", ["core"], "raw/", 0)],
         "symbol string, feed string, url string, lists array<string>, raw_prefix string, min_interval_ms int")
 
     def transport(url):
         sym = url.split("symbol=")[1].split("&")[0]
-        return 200, '{"a": 1, "a": "%s"}' % sym
+        return None if sym == "CCC" else (200, '{"a": 1,  "a": "\u00e9%s"}' % sym)
 
     out = {r["symbol"]: r for r in api.fetch_responses(plan, transport, partitions=2).collect()}
-    assert out["AAA"]["body"] == '{"a": "AAA"}' and out["BBB"]["http_status"] == 200
+    assert set(out) == {"AAA", "BBB"}
+    assert out["AAA"]["body"] == '{"a": 1,  "a": "\u00e9AAA"}' and out["BBB"]["http_status"] == 200
     assert all("{apikey}" in r["url"] for r in out.values())
 
 

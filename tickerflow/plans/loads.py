@@ -183,6 +183,18 @@ class IncrementalLoader:
                 self._path("merged_batches"))
 
 
+def merge_landed_batch(loader: IncrementalLoader, store: LandingStore, batch) -> dict[str, int]:
+    """Merge the waiting landing rows of one batch, then retire exactly those; returns the rows added per table.
+
+    Rows that land during the merge wait for the next one.
+    """
+    own = F.col("batch_at") == F.lit(batch).cast("timestamp_ntz")
+    bars, companies = store.bars().where(own), store.companies().where(own)
+    added = loader.merge(bars.drop(*LANDING_KEYS), companies.drop(*LANDING_KEYS), batch)
+    store.retire(bars.select(*LANDING_KEYS).unionByName(companies.select(*LANDING_KEYS)))
+    return added
+
+
 def load_pending_batches(loader: IncrementalLoader, store: LandingStore) -> list:
     """Merge every landed, unretired batch in order, retiring each after its merge."""
     bars, companies = store.bars(), store.companies()
@@ -190,9 +202,6 @@ def load_pending_batches(loader: IncrementalLoader, store: LandingStore) -> list
                bars.select("batch_at").unionByName(companies.select("batch_at"))
                .where(F.col("batch_at").isNotNull()).distinct().orderBy("batch_at").collect()]
     for batch in batches:
-        lit = F.lit(batch).cast("timestamp_ntz")
-        own_bars, own_companies = bars.where(F.col("batch_at") == lit), companies.where(F.col("batch_at") == lit)
-        loader.merge(own_bars.drop(*LANDING_KEYS), own_companies.drop(*LANDING_KEYS), batch)
-        store.retire(own_bars.select(*LANDING_KEYS).unionByName(own_companies.select(*LANDING_KEYS)))
+        merge_landed_batch(loader, store, batch)
     return batches
 

@@ -8,10 +8,14 @@ with this run's load time.
 
 from __future__ import annotations
 
+import time
+from collections.abc import Callable
 from datetime import datetime
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tickerflow.operators import star as S
 from tickerflow.plans.landing import landing_bars, landing_companies
@@ -29,33 +33,38 @@ TABLE_NAMES = ("dim_date", "dim_company", "fact_weekly_stock_price")
 
 
 def fetch_and_land(spark: SparkSession, folder: str, transport: api.Transport, out_root: str,
-                   run_id: str, partitions: int = 2) -> DataFrame:
+                   run_id: str, partitions: int = 2, sleep: Callable[[float], None] = time.sleep) -> DataFrame:
     """Fetch every planned request and land the bodies unchanged; returns the landed responses."""
     plan = api.plan_requests(read_table(spark, folder, "watchlist_entries"),
                              read_table(spark, folder, "api_feeds"))
-    responses = api.fetch_responses(plan, transport, partitions).transform(durable)
-    path = api.land_responses(responses, out_root, run_id)
-    return spark.read.schema(
-        "symbol string, feed string, url string, http_status int, body string, landed_at timestamp_ntz, "
-        "raw_prefix string").json(path)
+    responses = api.fetch_responses(plan, transport, partitions, sleep).transform(durable)
+    landed = api.land_responses(responses, out_root, run_id)
+    if not landed:
+        return spark.createDataFrame([], api.LANDED_SCHEMA)
+    return spark.read.schema(api.LANDED_SCHEMA).json(landed)
+
+
+@F.pandas_udf(T.StringType())
+def _without_repeated_keys(bodies: pd.Series) -> pd.Series:
+    return bodies.map(api.normalize_body)
 
 
 def as_raw_documents(landed: DataFrame, run_id: str) -> DataFrame:
-    """Landed responses in the raw-document shape the transform reads."""
-    key = F.concat(F.col("raw_prefix"), F.lit(f"{run_id}/"), F.col("symbol"), F.lit(".json"))
+    """Landed responses in the raw-document shape the transform reads; repeated keys keep their last value."""
     return landed.select(
         F.xxhash64(F.col("feed"), F.col("symbol"), F.lit(run_id)).alias("doc_id"),
-        key.alias("object_key"), "landed_at", F.col("symbol").alias("requested_symbol"),
-        "http_status", "body", "feed").select(*RAW_DOC_SCHEMA.fieldNames(), "feed")
+        "object_key", "landed_at", F.col("symbol").alias("requested_symbol"),
+        "http_status", _without_repeated_keys("body").alias("body"), "feed").select(*RAW_DOC_SCHEMA.fieldNames(), "feed")
 
 
 def end_to_end_refresh(spark: SparkSession, folder: str, transport: api.Transport,
                        work_root: str | None = None, run_id: str = "manual-run",
-                       load_at: datetime | None = None) -> DataFrame:
+                       load_at: datetime | None = None,
+                       sleep: Callable[[float], None] = time.sleep) -> DataFrame:
     """Run one refresh on top of the star replayed from the history; returns per-table counts."""
     root = (work_root or scratch_path(spark, "refresh")).rstrip("/")
     run_log = read_table(spark, folder, "run_log")
-    landed = fetch_and_land(spark, folder, transport, f"{root}/raw", run_id)
+    landed = fetch_and_land(spark, folder, transport, f"{root}/raw", run_id, sleep=sleep)
     docs = as_raw_documents(landed, run_id).transform(durable)
     transform(docs.where(F.col("feed") == "weekly_series").drop("feed"),
               docs.where(F.col("feed") == "company_overview").drop("feed"),

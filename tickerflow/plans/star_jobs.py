@@ -12,6 +12,7 @@ from tickerflow.operators import star as S
 from tickerflow.operators.batches import successful_loads
 from tickerflow.plans.bar_jobs import LOADED_BARS_SQL
 from tickerflow.plans.landing import landing_bars, landing_companies, loaded_bars, run_log
+from tickerflow.plans.loads import LANDING_KEYS, IncrementalLoader, LandingStore, merge_landed_batch
 from tickerflow.schemas import BAR_MEASURES, COMPANY_COLUMNS
 from tickerflow.session import scratch_path
 
@@ -62,8 +63,6 @@ def incremental_load_star(spark: SparkSession, folder: str, out_root: str | None
     dropped for lack of a company are reported, and only then are the
     merged batches retired from landing.
     """
-    from tickerflow.plans.loads import LANDING_KEYS, LandingStore
-
     root = f"{out_root.rstrip('/')}/{uuid.uuid4().hex}" if out_root else scratch_path(spark, "incremental")
     bars, companies = _landings(spark, folder)
     store = LandingStore(spark, f"{root}/landing")
@@ -76,6 +75,29 @@ def incremental_load_star(spark: SparkSession, folder: str, out_root: str | None
     return S.fact_with_dimensions(star).select(*FACT_OUTPUT, "batch_at")
 
 
+def incremental_merge_one_batch(spark: SparkSession, folder: str, batch=None) -> DataFrame:
+    """The weekly load: merge one landed batch into the stored star; rows added to and held by each table.
+
+    ``batch`` is the time of a load and defaults to the latest one.  The
+    stored tables first get the state that all earlier batches leave.
+    Without any batch all counts are zero.
+    """
+    root = scratch_path(spark, "weekly")
+    store, loader = LandingStore(spark, f"{root}/landing"), IncrementalLoader(spark, f"{root}/star")
+    bars, companies = _landings(spark, folder)
+    store.append_bars(bars)
+    store.append_companies(companies)
+    bars, companies = store.bars(), store.companies()
+    if batch is None:
+        batch = bars.select("batch_at").unionByName(companies.select("batch_at")).agg(F.max("batch_at")).first()[0]
+    earlier = F.col("batch_at") < F.lit(batch).cast("timestamp_ntz")
+    write_star(S.replay_star(bars.where(earlier), companies.where(earlier)), f"{root}/star")
+    added = {} if batch is None else merge_landed_batch(loader, store, batch)
+    rows = [(table, added.get("fact" if table.startswith("fact") else table, 0), held)
+            for table, held in S.table_counts(loader.star()).collect()]
+    return spark.createDataFrame(rows, "table_name string, rows_added bigint, row_count bigint")
+
+
 def incremental_load_dedupe(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
     """The replay with one profile per new symbol and one fact row per new key."""
     star = replayed_star(spark, folder, True, out_root)
@@ -113,7 +135,7 @@ def build_dim_company(spark: SparkSession, folder: str) -> DataFrame:
 
 def multi_profile_symbols(spark: SparkSession, folder: str) -> DataFrame:
     """Symbols owning two or more dimension rows."""
-    dim = replayed_star(spark, folder).dim_company.where(F.col("symbol").isNotNull())
+    dim = S.replay_dim_company(landing_companies(spark, folder)).where(F.col("symbol").isNotNull())
     out = dim.groupBy("symbol").agg(
         F.count(F.lit(1)).alias("profiles"),
         F.count_distinct("market_capitalization").alias("distinct_caps"),
@@ -194,7 +216,7 @@ def price_revisions_ignored(spark: SparkSession, folder: str) -> DataFrame:
 
 def profile_drift_ignored(spark: SparkSession, folder: str) -> DataFrame:
     """Later profiles of a stored symbol that match no stored profile; reported only."""
-    _, companies = _landings(spark, folder)
+    companies = landing_companies(spark, folder)
     dim = S.replay_dim_company(companies).where(F.col("symbol").isNotNull())
     others = [c for c in COMPANY_COLUMNS if c != "symbol"]
     stored = dim.groupBy("symbol").agg(
@@ -229,8 +251,6 @@ def retire_loaded_batch(spark: SparkSession, folder: str, cutoff=None,
     batches in a ``retired_batches`` table next to the landing tables; landing
     reads exclude them, so rows that land while a merge runs are never lost.
     """
-    from tickerflow.plans.loads import LandingStore
-
     root = landing_root or scratch_path(spark, "landing")
     store = LandingStore(spark, root)
     bars, companies = _landings(spark, folder)

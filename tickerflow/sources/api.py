@@ -14,6 +14,7 @@ import json
 import time
 from collections.abc import Callable, Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,35 +45,39 @@ def _broadcast_if_small(df: DataFrame, max_rows: int = 10_000) -> DataFrame:
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 
 
-def normalize_body(body: str) -> str:
+def normalize_body(body: str | None) -> str | None:
     """Re-serialize a JSON body so that a repeated key keeps only its last value."""
     try:
-        return json.dumps(json.loads(body))
+        return json.dumps(json.loads(body), ensure_ascii=False)
     except (ValueError, TypeError):
         return body
 
 
-def fetch_responses(plan: DataFrame, transport: Transport, partitions: int = 1) -> DataFrame:
-    """Fetch every planned request; returns the plan rows plus status, body and time.
+def fetch_responses(plan: DataFrame, transport: Transport, partitions: int = 1,
+                    sleep: Callable[[float], None] = time.sleep) -> DataFrame:
+    """Fetch every planned request; returns the plan rows plus status, unchanged body and time.
 
     Each partition waits ``min_interval_ms * partitions`` between its own
-    calls, so together the partitions keep the feed's allowed rate.
+    calls, so together the partitions keep the feed's allowed rate.  A
+    request for which the transport returns None gives no row.  A replay of
+    recorded replies may pass a ``sleep`` that does not wait.
     """
     def fetch(batches: Iterator) -> Iterator:
         last = 0.0
         for pdf in batches:
-            statuses, bodies, times = [], [], []
+            replies = []
             for url, gap in zip(pdf["url"], pdf["min_interval_ms"]):
                 wait = (0 if gap is None else float(gap)) * partitions / 1000.0
-                sleep = last + wait - time.monotonic()
-                if sleep > 0:
-                    time.sleep(sleep)
-                status, body = transport(url)
+                pause = last + wait - time.monotonic()
+                if pause > 0:
+                    sleep(pause)
+                reply = transport(url)
                 last = time.monotonic()
-                statuses.append(status)
-                bodies.append(normalize_body(body))
-                times.append(time.time())
-            yield pdf.assign(http_status=statuses, body=bodies, fetched_epoch=times)
+                replies.append(None if reply is None else (*reply, time.time()))
+            answered = [reply is not None for reply in replies]
+            status, body, at = zip(*[r for r in replies if r is not None]) if any(answered) else ((), (), ())
+            yield pdf[answered].assign(http_status=pd.array(status, "Int32"), body=pd.array(body, "object"),
+                                       fetched_epoch=pd.array(at, "float64"))
 
     schema = (plan.schema.simpleString()[len("struct<"):-1]
               + ",http_status:int,body:string,fetched_epoch:double")
@@ -81,13 +86,23 @@ def fetch_responses(plan: DataFrame, transport: Transport, partitions: int = 1)
             .drop("fetched_epoch"))
 
 
-def land_responses(responses: DataFrame, root: str, run_id: str) -> str:
-    """Store every body unchanged, one line per response, under ``<root>/<raw_prefix><run_id>/``.
+LANDED_SCHEMA = ("symbol string, feed string, object_key string, url string, http_status int, body string, "
+                 "landed_at timestamp_ntz")
 
-    Rows are written as JSON lines with their metadata, partitioned by feed
-    prefix, so a retried task rewrites its own file and nothing else.
+
+def land_responses(responses: DataFrame, root: str, run_id: str) -> list[str]:
+    """Store every response under ``<root>/<raw_prefix><run_id>``; returns these folders, one per prefix.
+
+    ``object_key`` names each response: its feed's prefix, the run, the feed
+    and the symbol.  Bodies are kept to the character as strings of JSON
+    lines.  A run that has landed already is an error, not replaced.
     """
-    path = f"{root.rstrip('/')}/{run_id}"
-    (responses.select("raw_prefix", "symbol", "feed", "url", "http_status", "body", "landed_at")
-     .write.mode("overwrite").partitionBy("raw_prefix").json(path))
-    return path
+    prefix = F.coalesce("raw_prefix", F.lit(""))
+    key = F.concat(prefix, F.lit(f"{run_id}/"), "feed", F.lit("/"), "symbol", F.lit(".json"))
+    keyed = responses.withColumn("object_key", key)
+    folders = []
+    for (own,) in responses.select(prefix).distinct().collect():
+        folders.append(f"{root.rstrip('/')}/{own}{run_id}")
+        (keyed.where(prefix == own)
+         .select("symbol", "feed", "object_key", "url", "http_status", "body", "landed_at").write.json(folders[-1]))
+    return folders

@@ -4,9 +4,10 @@ Documents are parsed with explicit schemas (never inferred: every date of
 a series would become a column).  Validation and flattening are per-row
 column expressions, so a document is never moved between tasks.
 
-* ``json_object_keys`` decides whether a body is a complete JSON object.
-* The symbol's type is read from a variant of the small ``Meta Data``
-  object, so a number is not mistaken for a string.
+* A body counts as an object when it still parses inside an enclosing one,
+  which text after its end or a second object would break.
+* Types come from the parsed values, so a number is not mistaken for a
+  string, nor a string that holds JSON for an object.
 * A series is read as a map; when a date key repeats inside one document
   the last entry counts.
 """
@@ -24,12 +25,19 @@ from tickerflow.schemas import API_MESSAGE_KEYS, PROFILE_DOC_SCHEMA, PROFILE_KEY
 SERIES_FEED = "weekly_series"
 OVERVIEW_FEED = "company_overview"
 
+_STRICT = {"allowSingleQuotes": "false"}
+_SERIES_PARTS = "`Meta Data` struct<`2. Symbol`: variant>, `Weekly Time Series` map<string, string>"
+
 
 def _complete_object_keys(body: Column) -> Column:
     """Top-level keys of a complete JSON object, NULL if the body is anything else."""
-    keys = F.json_object_keys(body)
-    shaped = F.ltrim(body).startswith("{") & F.rtrim(body).endswith("}")
-    return F.when(shaped, keys)
+    enclosed = F.concat(F.lit('[{"body":'), body, F.lit("}]"))
+    parsed = F.from_json(enclosed, "array<map<string, map<string, string>>>", _STRICT)
+    return F.when((F.size(parsed) == 1) & (F.size(F.get(parsed, 0)) == 1), F.map_keys(F.get(parsed, 0)["body"]))
+
+
+def _is_string(value: Column) -> Column:
+    return F.coalesce(F.schema_of_variant(value) == "STRING", F.lit(False))
 
 
 def _message(body: Column) -> Column:
@@ -46,14 +54,11 @@ def _has_any(keys: Column, names) -> Column:
 
 def series_checks(docs: DataFrame) -> DataFrame:
     """Add ``_keys``, ``_symbol`` (string or NULL), ``_is_series`` and the verdict columns."""
-    keys = _complete_object_keys(F.col("body"))
-    d = docs.withColumn("_keys", keys)
-    meta = F.try_parse_json(F.get_json_object("body", "$['Meta Data']"))
-    sym = F.try_variant_get(meta, "$['2. Symbol']", "variant")
-    is_string = F.coalesce(F.schema_of_variant(sym) == "STRING", F.lit(False))
-    series_raw = F.get_json_object("body", "$['Weekly Time Series']")
-    d = d.withColumn("_symbol", F.when(is_string, F.try_variant_get(meta, "$['2. Symbol']", "string")))
-    d = d.withColumn("_is_series", F.coalesce(F.ltrim(series_raw).startswith("{"), F.lit(False)))
+    d = docs.withColumn("_keys", _complete_object_keys(F.col("body")))
+    d = d.withColumn("_parts", F.from_json("body", _SERIES_PARTS, _STRICT))
+    symbol = F.col("_parts")["Meta Data"]["2. Symbol"]
+    d = d.withColumn("_symbol", F.when(_is_string(symbol), F.try_variant_get(symbol, "$", "string")))
+    d = d.withColumn("_is_series", F.col("_parts")["Weekly Time Series"].isNotNull()).drop("_parts")
     has_parts = F.array_contains("_keys", "Meta Data") | F.array_contains("_keys", "Weekly Time Series")
     reason = (F.when(~file_suffix_is(F.col("object_key")), "not_json_object_key")
               .when(F.col("_keys").isNull(), "unparsable")
@@ -140,8 +145,11 @@ def validate_overview_documents(docs: DataFrame) -> DataFrame:
 
 
 def flatten_company_overviews(docs: DataFrame) -> DataFrame:
-    """One typed company row per accepted profile document."""
+    """One typed company row per accepted profile document whose ten values are all strings."""
     d = overview_checks(docs).where(F.col("reason").isNull())
+    d = d.withColumn("_typed", F.from_json("body", ", ".join(f"`{k}` variant" for k in PROFILE_KEYS), _STRICT))
+    for k in PROFILE_KEYS:
+        d = d.where(_is_string(F.col("_typed")[k]))
     p = F.col("_p")
     return d.select(
         "doc_id",

@@ -107,38 +107,19 @@ def load_bar_files(lines: DataFrame, max_broadcast_rows: int = 2_000_000) -> tup
 # A CSV field: quoted (may hold commas, doubled quotes and line breaks) when it
 # is followed by a comma or the end, otherwise anything up to the next comma.
 _CSV_FIELD = r'(?:^|,)("[^"]*+(?:""[^"]*+)*+"(?=,|$)|[^,]*+)'
+# The same in a whole file, where a line end outside quotes closes the record.
+_FILE_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"(?=,|\r?\n|\r?\z)|[^,\n]*+)'
+_RECORD = rf"({_FILE_FIELD}(?:,{_FILE_FIELD})*+)(?:\n|\z)"
 
 
 def _records(content: Column) -> Column:
     """Split CSV text into records at LF or CRLF outside quotes.
 
-    Physical lines are folded left to right; a record stays open while it
-    holds an odd number of quote characters.  Empty records are dropped.
+    A quote opens a field only where the field starts; elsewhere it is an
+    ordinary character.  Blank lines hold no record.
     """
-    lines = F.split(content, "\n", -1)
-    init = F.struct(
-        F.array().cast("array<string>").alias("recs"),
-        F.lit(None).cast("string").alias("cur"),
-        F.lit(False).alias("open"),
-    )
-
-    def step(acc, line):
-        cur = F.when(acc["cur"].isNull(), line).otherwise(F.concat(acc["cur"], F.lit("\n"), line))
-        quotes = F.length(line) - F.length(F.replace(line, F.lit('"'), F.lit("")))
-        still_open = acc["open"] != ((quotes % 2) == 1)
-        return F.struct(
-            F.when(still_open, acc["recs"]).otherwise(
-                F.array_append(acc["recs"], F.regexp_replace(cur, "\r$", ""))).alias("recs"),
-            F.when(still_open, cur).alias("cur"),
-            still_open.alias("open"),
-        )
-
-    def finish(acc):
-        recs = F.when(acc["cur"].isNull(), acc["recs"]).otherwise(
-            F.array_append(acc["recs"], acc["cur"]))
-        return F.filter(recs, lambda r: F.length(r) > 0)
-
-    return F.aggregate(lines, init, step, finish)
+    found = F.regexp_extract_all(content, F.lit(_RECORD), 1)
+    return F.filter(F.transform(found, lambda r: F.regexp_replace(r, "\r$", "")), lambda r: F.length(r) > 0)
 
 
 def _company_record(raw: Column) -> Column:
