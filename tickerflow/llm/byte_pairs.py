@@ -2,10 +2,10 @@
 
 Reading a word byte by byte, the last token of every prefix is known: it is
 the one token that ends there and may follow the last token of the prefix
-before it.  Tokens that all continuations share are final, and a token is at
-most as long as the longest one in the vocabulary, so the lookahead is
-bounded.  A state of the transducer is the last final token with the bytes
-read since; states and transitions are built when a text first needs them.
+before it.  A state of the transducer is the longest end of the bytes read
+that begins a token, so there are no more states than beginnings of tokens;
+states and transitions are built when a text first needs them.  Tokens are
+emitted once all prefixes that a longer token may still continue share them.
 """
 
 from __future__ import annotations
@@ -31,7 +31,8 @@ from tickerflow.llm.words import WordCache
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 DOUBLE_SPACE = re.compile(r"\s\s")
-CACHED_STATES = 200_000
+KNOWN_PAIRS = 1_000_000
+LOOKAHEAD = 4096
 IDS_AT_ONCE = 1 << 16
 
 
@@ -41,18 +42,17 @@ def read_ranks(data: bytes) -> dict[bytes, int]:
 
 
 class State:
-    """A node of the transducer: a final token, the bytes since, and the paths that are still open.
+    """The longest end of the bytes read that begins a token, and the tokens that end here.
 
-    ``open`` lists ``(place, tokens)``: the tokens of the pending bytes up to
-    ``place``, for every place where a token may start that reaches beyond
-    the pending bytes, and last for their end.
+    ``ends`` lists ``(token, size, fits)``, the longest token first; ``fits``
+    remembers which tokens this one may follow.
     """
 
-    __slots__ = ("last", "pending", "open", "next")
+    __slots__ = ("text", "ends", "next")
 
-    def __init__(self, last: int, pending: bytes, open_paths: list[tuple[int, tuple[int, ...]]]):
-        self.last, self.pending, self.open = last, pending, open_paths
-        self.next: dict[int, tuple[State, tuple[int, ...]]] = {}
+    def __init__(self, text: bytes, ends: list[tuple[int, int, dict[int, bool]]]):
+        self.text, self.ends = text, ends
+        self.next: dict[int, State] = {}
 
 
 class Transducer:
@@ -63,13 +63,16 @@ class Transducer:
         self.tokens = [b""] * (max(ranks.values()) + 1)
         for token, rank in ranks.items():
             self.tokens[rank] = token
-        self.starts = {token[:k] for token in ranks for k in range(1, len(token))}
+        self.sizes = list(map(len, self.tokens))
+        self.starts = {token[:k] for token in ranks for k in range(1, len(token) + 1)}
         self.halves: dict[int, tuple[int, int]] = {}
         self._reset()
 
     def _reset(self) -> None:
-        self.start = State(-1, b"", [(0, ())])
-        self.states = {(-1, b""): self.start}
+        self.start = State(b"", [])
+        self.states = {b"": self.start}
+        self.fits: dict[int, dict[int, bool]] = {}
+        self.known_pairs = 0
 
     def merge(self, word: bytes, parts_left: int = 1) -> list[int]:
         """Join the adjacent pair of least rank again and again: the definition, for single tokens."""
@@ -114,49 +117,60 @@ class Transducer:
             else:
                 return True
 
-    def step(self, state: State, byte: int) -> tuple[State, tuple[int, ...]]:
-        """The state after one more byte, and the tokens that became final."""
-        text = state.pending + bytes((byte,))
-        still_open, path = [], None
-        for place, before in state.open:
-            rest = text[place:]
-            if path is None:
-                token = self.ranks.get(rest)
-                if token is not None and self.may_follow(before[-1] if before else state.last, token):
-                    path = (*before, token)
-            if rest in self.starts:
-                still_open.append((place, before))
-        still_open.append((len(text), path))
-        final = still_open[0][1]
-        for _, other in still_open[1:]:
-            while other[:len(final)] != final:
-                final = final[:-1]
-        last = state.last
-        if final:
-            last, cut = final[-1], sum(len(self.tokens[t]) for t in final)
-            text = text[cut:]
-            still_open = [(place - cut, p[len(final):]) for place, p in still_open]
-        after = self.states.get((last, text))
+    def step(self, state: State, byte: int) -> State:
+        """The state after one more byte, built when first needed."""
+        text = state.text + bytes((byte,))
+        while text not in self.starts:
+            text = text[1:]
+        after = self.states.get(text)
         if after is None:
-            after = self.states[last, text] = State(last, text, still_open)
-        state.next[byte] = after, final
-        return after, final
+            ends = [self.ranks[text[k:]] for k in range(len(text)) if text[k:] in self.ranks]
+            after = self.states[text] = State(
+                text, [(token, self.sizes[token], self.fits.setdefault(token, {})) for token in ends])
+        state.next[byte] = after
+        return after
 
     def encode(self, word: bytes) -> list[int]:
         """The ids of a word; a word that is itself a token has that id."""
         whole = self.ranks.get(word)
         if whole is not None:
             return [whole]
-        if len(self.states) > CACHED_STATES:
+        if self.known_pairs > KNOWN_PAIRS:
             self._reset()
-        state, ids = self.start, []
+        ids, state, last = [], self.start, [-1]
         for byte in word:
-            known = state.next.get(byte)
-            state, final = known if known is not None else self.step(state, byte)
-            if final:
-                ids += final
-        ids += state.open[-1][1]
-        return ids
+            state = state.next.get(byte) or self.step(state, byte)
+            for token, size, fits in state.ends:
+                before = last[-size]
+                fit = fits.get(before)
+                if fit is None:
+                    fit = fits[before] = self.may_follow(before, token)
+                    self.known_pairs += 1
+                if fit:
+                    break
+            last.append(token)
+            if len(last) > LOOKAHEAD:
+                final = self._shared_place(last, len(state.text))
+                ids += self._path(last, final)
+                last = last[final:]
+        return ids + self._path(last, len(last) - 1)
+
+    def _path(self, last: list[int], place: int) -> list[int]:
+        """The tokens up to a place, from the last token of every prefix; ``last[0]`` is emitted already."""
+        path = []
+        while place:
+            path.append(last[place])
+            place -= self.sizes[last[place]]
+        return path[::-1]
+
+    def _shared_place(self, last: list[int], reach: int) -> int:
+        """The last place that the paths to all of the last ``reach`` places and to the end go through."""
+        places = set(range(len(last) - 1 - reach, len(last)))
+        while len(places) > 1:
+            place = max(places)
+            places.remove(place)
+            places.add(place - self.sizes[last[place]])
+        return places.pop()
 
 
 @contextmanager
@@ -259,7 +273,7 @@ def round_trip_digests(docs: DataFrame, ranks_path: str | None = None, id_col: s
     def run(batches):
         encoder = shared_encoder(ranks.value)
         tokens = encoder.transducer.tokens
-        decimals = [str(k) for k in range(len(tokens))]
+        decimals = np.array([f",{k}" for k in range(len(tokens))], np.bytes_)
         for batch in batches:
             found = []
             for text in batch.column(1).to_pylist():
@@ -267,9 +281,10 @@ def round_trip_digests(docs: DataFrame, ranks_path: str | None = None, id_col: s
                     ids = encoder.encode(text or "")
                 of_ids, of_text, decoder = hashlib.sha256(), hashlib.sha256(), StreamingDecoder(tokens)
                 for start in range(0, len(ids), IDS_AT_ONCE):
-                    part = ids[start:start + IDS_AT_ONCE].tolist()
-                    of_ids.update(((("," if start else "") + ",".join(map(decimals.__getitem__, part)))).encode())
-                    of_text.update(decoder.feed(part, start + IDS_AT_ONCE >= len(ids)).encode())
+                    part = ids[start:start + IDS_AT_ONCE]
+                    listed = decimals[part].tobytes().translate(None, b"\0")
+                    of_ids.update(listed if start else listed[1:])
+                    of_text.update(decoder.feed(part.tolist(), start + IDS_AT_ONCE >= len(ids)).encode())
                 found.append((len(ids), of_ids.hexdigest(), of_text.hexdigest()))
             counts, ids_hashes, text_hashes = zip(*found) if found else ((), (), ())
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(counts, pa.int64()), pa.array(
