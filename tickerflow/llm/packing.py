@@ -30,13 +30,17 @@ from tickerflow.session import durable
 
 END_OF_DOCUMENT = 0
 PIECES_AT_ONCE = 20_000
+#: First UTF-8 byte of the common combining marks.  The tokenizer ignores case, but joins letters with marks before
+#: it lowers them, and some letters have a joined form in lower case only.
+MARKS = b"\xcc"
 
 
 class WordTokenizer:
     """Token ids of texts as packed 32-bit integers.
 
     The tokenizer drops white space and never joins text across it, so words
-    (runs without ASCII white space) can be encoded apart and remembered.
+    (runs without ASCII white space) can be encoded apart and remembered; so
+    can a full stop or comma after a letter.
     """
 
     def __init__(self, tokenizer: str):
@@ -45,9 +49,13 @@ class WordTokenizer:
         self.known = WordCache(self._encode_word)
 
     def _encode_word(self, word: bytes) -> bytes:
+        if word.endswith((b".", b",")) and word[-2:-1].isalpha():
+            return self.known[word[:-1]] + self.known[word[-1:]]
         return array("I", self.tokenizer.encode(word.decode(), add_special_tokens=False).ids).tobytes()
 
     def encode(self, text: bytes) -> bytes:
+        if MARKS not in text:
+            text = text.lower()
         return b"".join(map(self.known.__getitem__, text.split()))
 
 
