@@ -97,6 +97,23 @@ def test_personal_data_matches_plain_patterns(spark):
     assert [s[0] for s in found[len(values) - 2]] == ["national_id"] and not found[len(values) - 1]
 
 
+def test_account_numbers_end_where_their_country_says(spark):
+    # Published sample numbers, not real accounts; the codes before them are made up.
+    german, british, french = "DE89 3704 0044 0532 0130 00", "GB29NWBK60161331926819", "FR14 2004 1010 0505 0001 3M02 606"
+    values = [(f"{german} Bank", [german]), ("DE89370400440532013000 Konto", ["DE89370400440532013000"]),
+              (f"é🙂 {german} BIC X", [german]), (f"paid to {german} 12 May", [german]), (f"{french} A", [french]),
+              (f"{german} {british} {german}", [german, british, german]), (f"AT12 {german} Bank", [german]),
+              (f"{german}0", []), ("DE88 3704 0044 0532 0130 00 Bank", [])]
+    docs = frame(spark, [text for text, _ in values])
+    found = {r["doc_id"]: r["spans"] for r in personal_data.find_personal_data(docs, ["doc_id"]).collect()}
+    redacted = {r["doc_id"]: r["text"] for r in personal_data.redact_personal_data(docs).collect()}
+    for i, (text, numbers) in enumerate(values):
+        assert [text[s["start"]:s["end"]] for s in found[i] if s["kind"] == "iban"] == numbers
+        for number in numbers:
+            text = text.replace(number, "[IBAN]")
+        assert redacted[i] == text
+
+
 def test_redaction_keeps_clean_texts(spark):
     values = [None, "", "clean text 12", "mail a@b.cd and 4539148803436467."]
     rows = personal_data.redact_personal_data(frame(spark, values)).orderBy("doc_id").collect()

@@ -8,6 +8,11 @@ national_id) are kept from a score of ``MIN_SCORE``.
 The patterns take runs of characters possessively and start only where a run
 starts, which finds the same matches as the plain forms but reads long runs
 once.  ``\\G`` lets a match start right after the one before it.
+
+Account numbers (iban) end where the length of their country says, since the
+next word may look like more of the number.  They are confirmed before any is
+matched, so that a code that only looks like the start of one hides no number
+after it.
 """
 
 from __future__ import annotations
@@ -19,6 +24,23 @@ from pyspark.sql import functions as F
 
 MIN_SCORE = 0.6
 CONTEXT_CHARS = 40
+#: Country codes by the length of the country's account numbers.
+IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU"}
+_IBAN_START, _IBAN_END = r"(?<![A-Za-z0-9])(?=[A-Z]{2}[0-9]{2})", r"(?![A-Za-z0-9])"
+_ACCOUNTS = "_personal_data_accounts"
+
+
+def _iban_pattern() -> str:
+    """Account numbers as group 1 of an empty match, so that they may overlap; other codes take the whole run."""
+    known = {length: codes.replace(" ", "|") for length, codes in IBAN_COUNTRIES.items()}
+    forms = [rf"(?:{codes})[0-9]{{2}}(?:\x20?[A-Z0-9]){{{length - 4}}}" for length, codes in known.items()]
+    forms.append(rf"(?!{'|'.join(known.values())})[A-Z]{{2}}[0-9]{{2}}(?:\x20?[A-Z0-9]){{11,30}}+")
+    return rf"{_IBAN_START}(?=((?:{'|'.join(forms)}){_IBAN_END}))"
 
 
 @dataclass(frozen=True)
@@ -39,8 +61,7 @@ KINDS = (
     Kind("ip", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", ".", 0.7, r"\bip\b|address|host|server|login"),
     Kind("card", r"(?<![0-9])[0-9](?:[\x20-]?[0-9]){12,}+", None, 0.8, r"card|visa|credit|karte|tarjeta|carte"),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", "+", 0.7, r"phone|call|mobile|fax|telefon|tel\b"),
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}+(?![A-Za-z0-9])", None, 0.8,
-         r"iban|account|bank|konto|cuenta|compte", False),
+    Kind("iban", _iban_pattern(), None, 0.8, r"iban|account|bank|konto|cuenta|compte", False),
     Kind("national_id", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", "-", 0.4,
          r"ssn|social security|national id|tax id", False),
 )
@@ -76,13 +97,24 @@ def _valid(kind: str, match: Column) -> Column:
         return F.when(F.length(digits) <= 19, luhn_valid(digits)).otherwise(False)
     if kind == "phone":
         return F.length(digits).between(9, 15)
-    if kind == "iban":
-        return mod97_valid(F.replace(match, F.lit(" "), F.lit("")))
     return F.lit(True)
 
 
+def _with_accounts(rows: DataFrame, text: Column) -> DataFrame:
+    """``rows`` with a pattern of the valid account numbers in the text; null where there are none."""
+    pattern = next(kind.pattern for kind in KINDS if kind.name == "iban")
+    numbers = F.array_distinct(F.regexp_extract_all(text, F.lit(pattern), F.lit(1)))
+    rows = rows.withColumn(_ACCOUNTS, F.filter(numbers, lambda n: mod97_valid(F.replace(n, F.lit(" "), F.lit("")))))
+    return rows.withColumn(_ACCOUNTS, F.when(F.size(_ACCOUNTS) > 0, F.concat(
+        F.lit(f"{_IBAN_START}(?:"), F.array_join(_ACCOUNTS, "|"), F.lit(f"){_IBAN_END}"))))
+
+
+def _pattern(kind: Kind) -> Column:
+    return F.col(_ACCOUNTS) if kind.name == "iban" else F.lit(kind.pattern)
+
+
 def _matches(text: Column, kind: Kind) -> Column:
-    found = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0))
+    found = F.regexp_extract_all(text, _pattern(kind), F.lit(0))
     return F.when(F.contains(text, F.lit(kind.hint)), found) if kind.hint else found
 
 
@@ -114,9 +146,9 @@ def find_personal_data(docs: DataFrame, keep: list[str], text_col: str = "text")
     exclusive.  A null or empty text has no spans.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    rows = docs.select(*keep, text.alias("_text"))
+    rows = _with_accounts(docs.select(*keep, text.alias("_text")), F.col("_text"))
     rows = rows.select("*", *[_matches(F.col("_text"), k).alias(f"_{k.name}") for k in KINDS])
-    rows = rows.select("*", *[F.when(F.size(f"_{k.name}") > 0, F.split("_text", k.pattern, -1)).alias(f"_{k.name}_gaps")
+    rows = rows.select("*", *[F.when(F.size(f"_{k.name}") > 0, F.split("_text", _pattern(k), -1)).alias(f"_{k.name}_gaps")
                               for k in KINDS])
     return rows.select(*keep, F.concat(*[_spans(k, F.col(f"_{k.name}"), F.col(f"_{k.name}_gaps"))
                                          for k in KINDS]).alias("spans"))
@@ -132,9 +164,11 @@ def redact_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
     for kind in KINDS:
         text = F.col(text_col)
         confirmed = F.lit(True) if kind.score >= MIN_SCORE else F.lower(text).rlike(kind.context)
+        if kind.name == "iban":
+            docs = _with_accounts(docs, text)
         # Matches get a column of their own, so that the text's expression is never nested in itself.
         docs = docs.withColumn(found, _matches(text, kind)).withColumn(text_col, F.when(
-            (F.size(found) > 0) & confirmed, _masked(kind, F.col(found), F.split(text, kind.pattern, -1))).otherwise(text))
+            (F.size(found) > 0) & confirmed, _masked(kind, F.col(found), F.split(text, _pattern(kind), -1))).otherwise(text))
     return docs.select(*columns)
 
 
