@@ -69,6 +69,25 @@ def test_near_duplicate_vectors_match_all_pairs(spark, monkeypatch):
     assert all(found[i] == (0, i) for i in range(400, 406))
 
 
+def test_audit_sees_misses_beside_a_large_group(monkeypatch):
+    rng = np.random.default_rng(1)
+    points = rng.normal(size=(2048, 32))
+    points[::3] = points[0] + 0.01 * rng.normal(size=points[::3].shape)
+    points = (points / np.linalg.norm(points, axis=1, keepdims=True)).astype(np.float32)
+    world = vector_graph.SmallWorld(points, [])
+
+    def search(queries, least, beam):
+        """Every close pair, but below a beam of 64 only those of the large group."""
+        hits = queries @ points.T >= least
+        return hits if beam >= 64 else hits & (hits.sum(axis=1) > 100)[:, None]
+
+    monkeypatch.setattr(world, "close_pairs", search)
+    assert world.audited_beam(points, 0.98, True) == 64
+    monkeypatch.setattr(world, "close_pairs", lambda queries, least, beam: (queries @ points.T >= least)
+                        & (queries @ points.T < 0.99999))
+    assert world.audited_beam(points, 0.98, True) == vector_graph.FANOUT
+
+
 def test_top_scores_match_a_full_scan(spark, monkeypatch):
     monkeypatch.setattr(vector_search, "BLOCK_VECTORS", 64)
     frame, rows = vectors(spark)

@@ -168,11 +168,15 @@ class SmallWorld:
             self._search(queries[part], beam, None, hits[part], least)
         return hits
 
-    def audited_beam(self, queries: np.ndarray, least: float) -> int | None:
+    def audited_beam(self, queries: np.ndarray, least: float, own: bool = False) -> int | None:
         """The narrowest beam that passes the recall audit; None when only brute force does.
 
         Audited are some of the queries, and made-up ones that lie just
-        within the threshold of vectors spread over the shard.
+        within the threshold of vectors spread over the shard.  The recall
+        must suffice over all pairs and as the mean over the queries, so that
+        a large group of close vectors does not outweigh what others miss.
+        ``own`` says that the queries are the graph's own vectors, whose
+        matches with themselves do not count.
         """
         rng = np.random.default_rng(3)
         spread = self.vectors[np.linspace(0, len(self.vectors) - 1, AUDITED).astype(int)]
@@ -181,11 +185,17 @@ class SmallWorld:
         noise /= np.maximum(np.linalg.norm(noise, axis=1, keepdims=True), 1e-12)
         cosine = (1 + least) / 2
         made = cosine * spread + np.sqrt(1 - cosine ** 2) * noise
-        tried = np.vstack([made, queries[np.linspace(0, len(queries) - 1, AUDITED).astype(int)]]).astype(np.float32)
+        places = np.linspace(0, len(queries) - 1, AUDITED).astype(int)
+        tried = np.vstack([made, queries[places]]).astype(np.float32)
         truth = tried @ self.vectors.T >= least
+        if own:
+            truth[np.arange(len(made), len(tried)), places] = False
+        due = truth.sum(axis=1)
+        some = due > 0
         beam = FANOUT
         while beam < len(self.vectors):
-            if (self.close_pairs(tried, least, beam) & truth).sum() >= AUDIT_RECALL * truth.sum():
+            met = (self.close_pairs(tried, least, beam) & truth).sum(axis=1)
+            if met.sum() >= AUDIT_RECALL * due.sum() and (met[some] / due[some]).sum() >= AUDIT_RECALL * some.sum():
                 return beam
             beam *= 2
         return None
@@ -262,8 +272,8 @@ def _link_shards(both: pd.DataFrame, min_cosine: float) -> pd.DataFrame:
     layers = [np.stack([n[k] for n in held["neighbours"][depth > k]]) for k in range(depth.max())]
     world = SmallWorld(exact.astype(np.float32), layers[::-1])
     queries, near = asked.astype(np.float32), min_cosine - 1e-5
-    beam = world.audited_beam(queries, near)
     own = first.all()
+    beam = world.audited_beam(queries, near, own)
     union, links = LocalUnion(len(both)), np.zeros(len(both), np.int64)
     copies = both["copies"].to_numpy()
     hits = world.close_pairs(queries, near, beam) if beam else queries @ world.vectors.T >= near
