@@ -60,11 +60,11 @@ def as_raw_documents(landed: DataFrame, run_id: str) -> DataFrame:
 def end_to_end_refresh(spark: SparkSession, folder: str, transport: api.Transport,
                        work_root: str | None = None, run_id: str = "manual-run",
                        load_at: datetime | None = None,
-                       sleep: Callable[[float], None] = time.sleep) -> DataFrame:
+                       sleep: Callable[[float], None] = time.sleep, partitions: int = 2) -> DataFrame:
     """Run one refresh on top of the star replayed from the history; returns per-table counts."""
     root = (work_root or scratch_path(spark, "refresh")).rstrip("/")
     run_log = read_table(spark, folder, "run_log")
-    landed = fetch_and_land(spark, folder, transport, f"{root}/raw", run_id, sleep=sleep)
+    landed = fetch_and_land(spark, folder, transport, f"{root}/raw", run_id, partitions, sleep)
     docs = as_raw_documents(landed, run_id).transform(durable)
     transform(docs.where(F.col("feed") == "weekly_series").drop("feed"),
               docs.where(F.col("feed") == "company_overview").drop("feed"),
