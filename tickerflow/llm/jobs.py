@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerflow.llm import (byte_pairs, language, packing, personal_data, quality, simhash, url_filter, vector_graph,
-                            vector_search, warc)
+from tickerflow.llm import (byte_pairs, language, packing, personal_data, quality, repeated_passages, simhash, url_filter,
+                            vector_graph, vector_search, warc)
 from tickerflow.session import durable, scratch_path
 from tickerflow.sources.tables import read_table
 
@@ -106,3 +106,10 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 def token_round_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's byte-level tokens and of the text decoded from them."""
     return byte_pairs.round_trip_digests(read_table(spark, folder, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What remains of every document without the passages of 50 bytes or more that an earlier one holds."""
+    found = repeated_passages.without_repeated_passages(read_table(spark, folder, "documents"), width=50)
+    return found.select(F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans",
+                        F.sha2("kept", 256).alias("kept_sha256"))
