@@ -37,7 +37,8 @@ from pyspark.sql import functions as F
 ANCHOR = 16
 PIECE_BYTES = 64 << 10
 PART_BYTES = 8 << 20
-SORT_BYTES = 4 << 20
+SORT_BYTES = 2 << 20
+BATCH_BYTES = 4 << 20
 SAMPLED_TEXTS = 20_000
 COMMON_SHARE = 0.01
 MULTIPLIERS = [np.uint64(m) for m in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)]
@@ -73,7 +74,7 @@ def repeated_spans(rows: DataFrame, width: int) -> DataFrame:
     common = common_anchors(texts, width, count)
 
     def send(batches):
-        for batch in batches:
+        for batch in _smaller(batches):
             yield from _packed(batch, width, parts, common)
 
     def meet(table: pa.Table) -> pa.Table:
@@ -86,7 +87,7 @@ def repeated_spans(rows: DataFrame, width: int) -> DataFrame:
 def common_anchors(texts: DataFrame, width: int, count: int) -> np.ndarray:
     """Anchors that more than ``COMMON_SHARE`` of about ``SAMPLED_TEXTS`` texts hold."""
     def anchors(batches):
-        for batch in batches:
+        for batch in _smaller(batches):
             heads, _, keys = _split(batch, width)
             for owner in np.split(keys, np.flatnonzero(np.diff(heads["id"])) + 1):
                 yield pa.RecordBatch.from_arrays([pa.array(np.unique(owner).view(np.int64))], names=["anchor"])
@@ -97,6 +98,16 @@ def common_anchors(texts: DataFrame, width: int, count: int) -> np.ndarray:
     return np.array(sorted(row["anchor"] for row in found.collect()), np.int64).view(np.uint64)
 
 
+def _smaller(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``BATCH_BYTES`` of text."""
+    for batch in batches:
+        room = np.cumsum(pc.binary_length(batch.column(2)).to_numpy().astype(np.int64)) // BATCH_BYTES
+        cuts = [0, *(np.flatnonzero(np.diff(room)) + 1).tolist(), len(batch)]
+        for start, end in zip(cuts, cuts[1:]):
+            if end > start:
+                yield batch.slice(start, end - start)
+
+
 def anchor_keys(data: np.ndarray, width: int) -> np.ndarray:
     """For each string of ``width`` bytes the least hash of the ``ANCHOR`` bytes at any place in it."""
     words = data.astype(np.uint64)
@@ -114,8 +125,8 @@ def anchor_keys(data: np.ndarray, width: int) -> np.ndarray:
     return hashes
 
 
-def _split(batch: pa.RecordBatch, width: int, common: np.ndarray | None = None) -> tuple[np.ndarray, bytes, np.ndarray]:
-    """Segments that cover all strings of a batch, their bytes end to end, and their anchors, by ascending id."""
+def _split(batch: pa.RecordBatch, width: int, common: np.ndarray | None = None) -> tuple[np.ndarray, list[bytes], np.ndarray]:
+    """Segments that cover all strings of a batch, by ascending id: what is known of them, their bytes and anchors."""
     batch = batch.take(pc.sort_indices(batch.column(0)))
     ids, versions = batch.column(0).to_numpy(), batch.column(1).to_numpy()
     text = batch.column(2).cast(pa.large_binary())
@@ -189,27 +200,30 @@ def _after_another(ids: np.ndarray, pieces: list[bytes]) -> np.ndarray:
 
 def _repeated(table: pa.Table, width: int) -> pa.Table:
     """The ranges of one part's segments that a smaller id repeats."""
-    heads, pieces = [], []
+    heads, texts = [], []
     for packed in table["segments"]:
         data = zstandard.ZstdDecompressor().decompress(packed.as_py())
         count = int.from_bytes(data[:8], "little")
         heads.append(np.frombuffer(data, HEAD, count, 8))
-        sent = heads[-1]["length"][heads[-1]["sent"]].astype(np.int64)
-        ends = np.cumsum(sent) + 8 + count * HEAD.itemsize
-        pieces += [data[a:b] for a, b in zip((ends - sent).tolist(), ends.tolist())]
-    heads = np.concatenate(heads)
-    spans = [_span_columns(heads[~heads["sent"]])]
-    heads, pieces = _shared(heads[heads["sent"]], pieces)
-    order = np.argsort(heads["id"], kind="stable")
-    heads, pieces = heads[order], [pieces[i] for i in order]
+        texts.append(data[8 + count * HEAD.itemsize:])
+    heads, text = np.concatenate(heads), b"".join(texts)
+    del texts
+    spans, heads = [_span_columns(heads[~heads["sent"]])], heads[heads["sent"]]
+    ends = np.cumsum(heads["length"], dtype=np.int64)
+    # Only segments whose anchor another id holds too are looked at.
+    shared = _shared(heads)
+    shared = shared[np.argsort(heads["id"][shared], kind="stable")]
+    heads, ends = heads[shared], ends[shared]
+    pieces = [text[a:b] for a, b in zip((ends - heads["length"]).tolist(), ends.tolist())]
     again = _after_another(heads["id"], pieces)
     spans.append(_span_columns(heads[again]))
-    heads, pieces = _shared(heads[~again], [pieces[i] for i in np.flatnonzero(~again)])
-    order = np.argsort(heads["key"], kind="stable")
-    room = np.cumsum(heads["length"][order], dtype=np.int64) // SORT_BYTES
+    left = np.flatnonzero(~again)
+    left = left[_shared(heads[left])]
+    left = left[np.argsort(heads["key"][left], kind="stable")]
+    keys = heads["key"][left]
     # Runs of about SORT_BYTES that never part segments with the same key.
-    cuts = np.flatnonzero(np.diff(room[np.searchsorted(heads["key"][order], heads["key"][order])])) + 1
-    for some in np.split(order, cuts):
+    room = (np.cumsum(heads["length"][left], dtype=np.int64) // SORT_BYTES)[np.searchsorted(keys, keys)]
+    for some in np.split(left, np.flatnonzero(np.diff(room)) + 1):
         if len(some):
             spans.append(_repeated_strings(heads[some], [pieces[i] for i in some], width))
     return pa.table([np.concatenate(column).astype(np.int64) for column in zip(*spans)], names=SPAN_FIELDS)
@@ -220,16 +234,15 @@ def _span_columns(heads: np.ndarray) -> tuple:
     return heads["id"], heads["version"], start, start + heads["length"]
 
 
-def _shared(heads: np.ndarray, pieces: list[bytes]) -> tuple[np.ndarray, list[bytes]]:
-    """The segments whose key occurs with more than one id."""
+def _shared(heads: np.ndarray) -> np.ndarray:
+    """Places of the segments whose key occurs with more than one id."""
     if not len(heads):
-        return heads, pieces
+        return np.zeros(0, int)
     order = np.argsort(heads["key"], kind="stable")
-    starts = np.flatnonzero(np.diff(heads["key"][order], prepend=heads["key"][order[0]] ^ 1))
-    ids, sizes = heads["id"][order], np.diff(np.append(starts, len(order)))
+    keys, ids = heads["key"][order], heads["id"][order]
+    starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
     several = np.minimum.reduceat(ids, starts) != np.maximum.reduceat(ids, starts)
-    kept = np.sort(order[np.repeat(several, sizes)])
-    return heads[kept], [pieces[i] for i in kept]
+    return order[np.repeat(several, np.diff(np.append(starts, len(order))))]
 
 
 def _repeated_strings(heads: np.ndarray, pieces: list[bytes], width: int) -> tuple:
