@@ -4,7 +4,7 @@ A byte goes when a string of ``width`` bytes that covers it also starts in a
 document with a smaller id.
 
 1. Every string of ``width`` bytes is sent where all equal strings meet: it
-   follows the 16 bytes in it with the least hash.  Neighbouring strings
+   follows the 12 bytes in it with the least hash.  Neighbouring strings
    mostly share those bytes, so they travel together as one segment, which
    is a small multiple of the text instead of ``width`` times its size.
 2. A segment that a batch of documents holds more than once is sent for the
@@ -17,7 +17,7 @@ document with a smaller id.
    strings of ``width`` bytes share a bucket.
 4. The repeated ranges are joined to the documents and cut out.
 
-The 16 bytes of a very common passage would gather the differing strings
+The 12 bytes of a very common passage would gather the differing strings
 around all its copies in one task.  Such places are looked for in a sample of
 the documents, and their strings travel singly, dealt by their whole content.
 The sample only balances the work: the result is the same for any sample.
@@ -34,11 +34,13 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-ANCHOR = 16
+from tickerflow.operators.joins import join_small
+
+ANCHOR = 12
 PIECE_BYTES = 64 << 10
-PART_BYTES = 8 << 20
+PART_BYTES = 16 << 20
 SORT_BYTES = 2 << 20
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 8 << 20
 SAMPLED_TEXTS = 20_000
 COMMON_SHARE = 0.01
 MULTIPLIERS = [np.uint64(m) for m in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)]
@@ -57,7 +59,11 @@ def without_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     result; other columns are ignored.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col).cast("binary"), F.lit(b"")).alias("text"))
-    rows = rows.withColumn("version", F.xxhash64("text").bitwiseAND(F.lit(0xFFFFFFFF)))
+    # Rows are known by their id, and by a hash of their text where an id is repeated.
+    repeated = rows.groupBy("id").count().where("count > 1 and id is not null")
+    text_hash = F.xxhash64("text").bitwiseAND(F.lit(0xFFFFFFFF))
+    rows = join_small(rows, repeated, ["id"], "left").select(
+        "id", "text", F.when(F.col("count").isNotNull(), text_hash).otherwise(F.lit(0)).alias("version"))
     spans = (repeated_spans(rows, width).groupBy(F.col("id").alias("_id"), F.col("version").alias("_version"))
              .agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends")))
     joined = rows.join(spans, (F.col("id") == F.col("_id")) & (F.col("version") == F.col("_version")), "left")
@@ -113,7 +119,7 @@ def anchor_keys(data: np.ndarray, width: int) -> np.ndarray:
     words = data.astype(np.uint64)
     for step in (1, 2, 4):
         words = words[:-step] | words[step:] << np.uint64(8 * step)
-    hashes = words[:-8] * MULTIPLIERS[0] + words[8:] * MULTIPLIERS[1]
+    hashes = words[:8 - ANCHOR] * MULTIPLIERS[0] + words[ANCHOR - 8:] * MULTIPLIERS[1]
     hashes ^= hashes >> np.uint64(29)
     hashes *= MULTIPLIERS[2]
     hashes ^= hashes >> np.uint64(32)
@@ -181,17 +187,36 @@ def _packed(batch: pa.RecordBatch, width: int, parts: int, common: np.ndarray) -
     heads["sent"] = ~_after_another(heads["id"], pieces)
     part = (anchors & np.uint64(0xFFFFFFFF)) % np.uint64(parts)
     order = np.argsort(part, kind="stable")
-    packer, numbers, packed = zstandard.ZstdCompressor(level=1), [], []
+    packer, numbers, packed = zstandard.ZstdCompressor(level=3), [], []
     for some in np.split(order, np.flatnonzero(np.diff(part[order])) + 1):
         if len(some):
             sent = some[heads["sent"][some]]
             numbers.append(part[some[0]])
-            packed.append(packer.compress(b"".join([len(some).to_bytes(8, "little"), heads[some].tobytes(),
-                                                    *[pieces[i] for i in sent]])))
+            packed.append(packer.compress(b"".join([_flat(heads[some]), *[pieces[i] for i in sent]])))
     yield pa.RecordBatch.from_arrays([pa.array(np.array(numbers, np.int32)), pa.array(packed, pa.binary())],
                                      names=["part", "segments"])
 
 
+def _flat(heads: np.ndarray) -> bytes:
+    """Heads column by column, equal bytes of all rows together and ids as steps, which packs well."""
+    steps = heads.copy()
+    steps["id"] = np.diff(heads["id"], prepend=0)
+    columns = [np.ascontiguousarray(steps[name]).view(np.uint8).reshape(len(heads), -1).T.tobytes() for name in HEAD.names]
+    return b"".join([len(heads).to_bytes(8, "little"), *columns])
+
+
+def _unflat(data: bytes) -> tuple[np.ndarray, bytes]:
+    """The heads at the beginning of ``data``, and the rest."""
+    heads, at = np.empty(int.from_bytes(data[:8], "little"), HEAD), 8
+    for name in HEAD.names:
+        kind = HEAD[name]
+        planes = np.frombuffer(data, np.uint8, len(heads) * kind.itemsize, at).reshape(kind.itemsize, -1)
+        heads[name] = np.ascontiguousarray(planes.T).view(kind).reshape(-1)
+        at += planes.size
+    heads["id"] = np.cumsum(heads["id"])
+    return heads, data[at:]
+
+
 def _after_another(ids: np.ndarray, pieces: list[bytes]) -> np.ndarray:
     """Whether an equal piece has a smaller id; ``ids`` ascend."""
     first = np.fromiter(map({}.setdefault, pieces, range(len(pieces))), np.int64, len(pieces))
@@ -202,10 +227,9 @@ def _repeated(table: pa.Table, width: int) -> pa.Table:
     """The ranges of one part's segments that a smaller id repeats."""
     heads, texts = [], []
     for packed in table["segments"]:
-        data = zstandard.ZstdDecompressor().decompress(packed.as_py())
-        count = int.from_bytes(data[:8], "little")
-        heads.append(np.frombuffer(data, HEAD, count, 8))
-        texts.append(data[8 + count * HEAD.itemsize:])
+        head, text = _unflat(zstandard.ZstdDecompressor().decompress(packed.as_py()))
+        heads.append(head)
+        texts.append(text)
     heads, text = np.concatenate(heads), b"".join(texts)
     del texts
     spans, heads = [_span_columns(heads[~heads["sent"]])], heads[heads["sent"]]
