@@ -184,19 +184,35 @@ def _singly(data, begins, lengths, anchors, owner, common, width):
 def _packed(batch: pa.RecordBatch, width: int, parts: int, common: np.ndarray) -> Iterator[pa.RecordBatch]:
     """The segments of a batch, packed by the part where equal strings meet."""
     heads, pieces, anchors = _split(batch, width, common)
-    heads["sent"] = ~_after_another(heads["id"], pieces)
+    again = _after_another(heads["id"], pieces)
+    known, first = _runs(heads[again])
+    new = np.flatnonzero(~again)
+    heads["sent"] = True
+    heads, anchors = np.concatenate([heads[new], known]), np.concatenate([anchors[new], anchors[again][first]])
     part = (anchors & np.uint64(0xFFFFFFFF)) % np.uint64(parts)
-    order = np.argsort(part, kind="stable")
+    order = np.lexsort((heads["id"], part))
     packer, numbers, packed = zstandard.ZstdCompressor(level=3), [], []
     for some in np.split(order, np.flatnonzero(np.diff(part[order])) + 1):
         if len(some):
-            sent = some[heads["sent"][some]]
+            sent = new[some[some < len(new)]]
             numbers.append(part[some[0]])
             packed.append(packer.compress(b"".join([_flat(heads[some]), *[pieces[i] for i in sent]])))
     yield pa.RecordBatch.from_arrays([pa.array(np.array(numbers, np.int32)), pa.array(packed, pa.binary())],
                                      names=["part", "segments"])
 
 
+def _runs(heads: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Segments of one text that touch or overlap joined to one, and the place of the first of each."""
+    order = np.lexsort((heads["start"], heads["version"], heads["id"]))
+    heads = heads[order]
+    ends = heads["start"] + heads["length"]
+    apart = (np.diff(heads["id"]) != 0) | (np.diff(heads["version"]) != 0) | (heads["start"][1:] > ends[:-1])
+    first = np.flatnonzero(np.concatenate([[True], apart])[:len(heads)])
+    runs = heads[first]
+    runs["length"] = ends[np.append(first[1:], len(heads))[:len(first)] - 1] - runs["start"]
+    return runs, order[first]
+
+
 def _flat(heads: np.ndarray) -> bytes:
     """Heads column by column, equal bytes of all rows together and ids as steps, which packs well."""
     steps = heads.copy()
