@@ -98,3 +98,22 @@ def test_top_scores_match_a_full_scan(spark, monkeypatch):
         scores = sorted((-int(values[query] @ v), i) for i, v in values.items() if i != query)[:10]
         expected |= {(query, rank + 1, i, -s) for rank, (s, i) in enumerate(scores)}
     assert {tuple(r) for r in found} == expected and len(found) == len(expected)
+
+
+def test_top_scores_of_large_ids_beside_a_null(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "BLOCK_VECTORS", 50)
+    monkeypatch.setattr(vector_search, "BLOCK_QUERIES", 7)
+    made = np.random.default_rng(2).normal(size=(300, 12))
+    made[250:] *= 1e5
+    ids = [None, *range(2 ** 60, 2 ** 60 + 299)]
+    frame = spark.createDataFrame([(i, v.tolist(), 0, "clash") for i, v in zip(ids, made)],
+                                  "vec_id long, embedding array<double>, label int, cells string").repartition(3)
+    found = vector_search.top_k_scores(frame, F.col("vec_id") % 10 == 0, 4)
+    whole = [[int(x) for x in row] for row in np.floor(1024 * made)]
+    expected = set()
+    for at, query in enumerate(ids):
+        if query is not None and query % 10 == 0:
+            scores = sorted((-sum(x * y for x, y in zip(whole[at], row)), i) for i, row in enumerate(whole) if i != at)[:4]
+            expected |= {(query, rank + 1, ids[i], -score) for rank, (score, i) in enumerate(scores)}
+    assert set(map(tuple, found.collect())) == expected and found.count() == len(expected) == 120
+    assert vector_search.top_k_scores(frame.limit(0), F.lit(True)).count() == 0
