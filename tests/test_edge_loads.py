@@ -5,7 +5,7 @@ from datetime import date, datetime
 from pyspark.sql import functions as F
 
 from tickerflow.operators import bars
-from tickerflow.plans.loads import LandingStore
+from tickerflow.plans.landing_store import LandingStore
 from tickerflow.session import scratch_path
 
 

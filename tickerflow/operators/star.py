@@ -131,7 +131,7 @@ def _dedupe_fact(joined: DataFrame) -> DataFrame:
 
 def replay_fact(bars: DataFrame, dim_company: DataFrame, dim_date: DataFrame,
                 dedupe: bool = False) -> DataFrame:
-    """Fact rows after all batches: ``company_id, date_id``, measures, ``batch_at``.
+    """Fact rows after all batches: ``company_id, date_id``, measures, ``batch_at, year``.
 
     Bars are joined to the first batch of their symbol (a small, size-checked
     broadcast), the owning batch of every (symbol, date) pair is found with a
@@ -147,9 +147,9 @@ def replay_fact(bars: DataFrame, dim_company: DataFrame, dim_date: DataFrame,
     owned = eligible.join(owners, ["symbol", "date", "batch_at"], "left_semi")
     companies = broadcast_checked(dim_company.where(F.col("symbol").isNotNull())
                                    .select("company_id", "symbol"))
-    dates = broadcast_checked(dim_date.where(F.col("date").isNotNull()).select("date_id", "date"))
+    dates = broadcast_checked(dim_date.where(F.col("date").isNotNull()).select("date_id", "date", F.col("year").cast("int")))
     joined = (owned.join(companies, "symbol").join(dates, "date")
-              .select("company_id", "date_id", *BAR_MEASURES, "batch_at"))
+              .select("company_id", "date_id", *BAR_MEASURES, "batch_at", "year"))
     return _dedupe_fact(joined) if dedupe else joined
 
 
@@ -225,11 +225,21 @@ def new_facts(batch_bars: DataFrame, dim_company: DataFrame, dim_date: DataFrame
               fact: DataFrame, dedupe: bool = False) -> DataFrame:
     """Joined bars of the batch whose (company_id, date_id) the fact lacks."""
     companies = broadcast_checked(dim_company.where(F.col("symbol").isNotNull()).select("company_id", "symbol"))
-    dates = broadcast_checked(dim_date.where(F.col("date").isNotNull()).select("date_id", "date"))
+    dates = broadcast_checked(dim_date.where(F.col("date").isNotNull()).select("date_id", "date", F.col("year").cast("int")))
     joined = (batch_bars.join(companies, "symbol").join(dates, "date")
-              .select("company_id", "date_id", *BAR_MEASURES)).transform(durable)
-    # Only stored keys on the batch's dates can collide, so the fact is pruned to them first.
-    touched = broadcast_checked(joined.select("date_id").distinct())
-    stored = fact.join(touched, "date_id", "left_semi").select("company_id", "date_id").distinct()
+              .select("company_id", "date_id", *BAR_MEASURES, "year")).transform(durable)
+    # Only stored keys of the batch's years can collide; there are as many years as the calendar has.
+    years = [row["year"] for row in joined.select("year").distinct().collect()]
+    stored = fact.where(F.col("year").isin(years)).select("company_id", "date_id").distinct()
     fresh = joined.join(stored, ["company_id", "date_id"], "left_anti")
     return _dedupe_fact(fresh) if dedupe else fresh
+
+
+def bars_without_company(bars: DataFrame, star: Star) -> DataFrame:
+    """``batch_at, symbol, bars, dates_added``: landed bars whose symbol no company row carried when they were merged."""
+    companies = star.dim_company.groupBy("symbol").agg(F.min("first_batch_at").alias("_company_at"))
+    dates = star.dim_date.where("date is not null").select("date", F.col("first_batch_at").alias("_date_at"))
+    gone = (landed(bars).join(companies, "symbol", "left").join(dates, "date", "left")
+            .where(F.col("_company_at").isNull() | (F.col("_company_at") > F.col("batch_at"))))
+    return gone.groupBy("batch_at", "symbol").agg(
+        F.count("*").alias("bars"), F.count(F.when(F.col("_date_at") == F.col("batch_at"), 1)).alias("dates_added"))

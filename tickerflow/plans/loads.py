@@ -1,17 +1,12 @@
-"""Stored landing tables and the weekly incremental load against stored star tables.
-
-Landing tables are Parquet folders whose rows carry ``batch_at`` (the load
-that takes them, NULL while unknown), sorted by it inside each file so that
-row-group statistics let a reader skip other batches.  Retiring a batch
-appends the merged appends to ``retired_batches``; readers skip those, so a merge
-never removes rows that landed while it ran, and a rerun of an interrupted
-load simply finds the batch not yet retired and completes it.
+"""The weekly incremental load against stored star tables.
 
 ``IncrementalLoader.merge`` runs one batch: dates, then companies, then
 facts resolved against the updated dimensions.  Each step materializes its
 new rows before appending them, because the anti-join reads the same table
 it appends to.  Each step is idempotent: rerunning a merged batch adds
 nothing, so a load interrupted between steps completes on rerun.
+
+The fact is partitioned by year, and a merge reads only the years of its batch.
 """
 
 from __future__ import annotations
@@ -20,80 +15,35 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tickerflow.operators import star as S
 from tickerflow.operators.keys import assign_surrogate_keys
+from tickerflow.plans.landing_store import LANDING_KEYS, LandingStore
 from tickerflow.schemas import COMPANY_COLUMNS
-from tickerflow.session import durable, path_exists
-
-#: What tells the rows of one append for one batch from all others.
-LANDING_KEYS = ["batch_at", "landing_id"]
-
-
-class LandingStore:
-    """The two landing tables and the list of retired batches under one root."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-
-    def _path(self, name: str) -> str:
-        return f"{self.root}/{name}"
-
-    def _append(self, df: DataFrame, name: str) -> None:
-        (df.withColumn("landing_id", F.lit(uuid.uuid4().hex)).sortWithinPartitions("batch_at").write.mode("append").parquet(self._path(name)))
+from tickerflow.session import durable
+from tickerflow.sources.stored_tables import StoredTable
 
-    def append_bars(self, df: DataFrame) -> None:
-        self._append(df, "stock_info")
+STAR_TABLES = {
+    "dim_date": ("date_id bigint, date timestamp_ntz, year bigint, month bigint, day bigint, day_of_week bigint, "
+                 "first_batch_at timestamp_ntz", ()),
+    "dim_company": ("company_id bigint, " + ", ".join(f"{c} string" for c in COMPANY_COLUMNS[:-1])
+                    + ", market_capitalization bigint, first_batch_at timestamp_ntz", ()),
+    "fact_weekly_stock_price": ("company_id bigint, date_id bigint, open double, high double, low double, close double, "
+                                "stock_volume bigint, batch_at timestamp_ntz, year int", ("year",)),
+}
 
-    def append_companies(self, df: DataFrame) -> None:
-        self._append(df, "company_info")
 
-    def retired(self) -> DataFrame:
-        path = self._path("retired_batches")
-        if path_exists(self.spark, path):
-            return self.spark.read.parquet(path)
-        schema = T.StructType([T.StructField("batch_at", T.TimestampNTZType()),
-                               T.StructField("landing_id", T.StringType()),
-                               T.StructField("retired_at", T.TimestampNTZType())])
-        return self.spark.createDataFrame([], schema)
+def star_table(spark: SparkSession, root: str, name: str) -> StoredTable:
+    columns, partition_by = STAR_TABLES[name]
+    return StoredTable(spark, f"{root.rstrip('/')}/{name}", columns, partition_by)
 
-    def retire(self, batches: DataFrame) -> None:
-        """Record the merged rows' ``batch_at, landing_id`` as retired (idempotent).
 
-        Rows of the same batch that are appended later have another
-        ``landing_id`` and stay live.
-        """
-        new = (batches.select(*LANDING_KEYS).where(F.col("batch_at").isNotNull()).distinct()
-               .join(self.retired().select(*LANDING_KEYS), LANDING_KEYS, "left_anti")
-               .withColumn("retired_at", F.localtimestamp()))
-        new = new.transform(durable)
-        new.write.mode("append").parquet(self._path("retired_batches"))
-
-    def retire_through(self, cutoff) -> None:
-        """Retire every landed batch at or before ``cutoff``."""
-        cut = F.lit(cutoff).cast("timestamp_ntz")
-        batches = (self._read("stock_info").select(*LANDING_KEYS)
-                   .unionByName(self._read("company_info").select(*LANDING_KEYS))
-                   .where(F.col("batch_at") <= cut))
-        self.retire(batches)
-
-    def _read(self, name: str) -> DataFrame:
-        path = self._path(name)
-        if not path_exists(self.spark, path):
-            raise FileNotFoundError(path)
-        return self.spark.read.parquet(path)
-
-    def _live(self, name: str) -> DataFrame:
-        df = self._read(name)
-        return df.join(self.retired().select(*LANDING_KEYS), LANDING_KEYS, "left_anti")
-
-    def bars(self) -> DataFrame:
-        return self._live("stock_info")
-
-    def companies(self) -> DataFrame:
-        return self._live("company_info")
+def write_star(star: S.Star, root: str) -> S.Star:
+    """Write the three tables under ``root``, which holds none yet, and return them read back."""
+    tables = [star_table(star.fact.sparkSession, root, name) for name in STAR_TABLES]
+    for table, rows in zip(tables, (star.dim_date, star.dim_company, star.fact)):
+        table.append(rows)
+    return S.Star(*[table.read() for table in tables])
 
 
 class IncrementalLoader:
@@ -104,36 +54,17 @@ class IncrementalLoader:
         self.root = root.rstrip("/")
         self.dedupe = dedupe
 
-    def _path(self, name: str) -> str:
-        return f"{self.root}/{name}"
-
-    def _table(self, name: str, schema: T.StructType) -> DataFrame:
-        path = self._path(name)
-        if path_exists(self.spark, path):
-            return self.spark.read.parquet(path)
-        return self.spark.createDataFrame([], schema)
+    def _table(self, name: str) -> StoredTable:
+        return star_table(self.spark, self.root, name)
 
     def dim_date(self) -> DataFrame:
-        schema = T.StructType([T.StructField("date_id", T.LongType()),
-                               T.StructField("date", T.TimestampNTZType())]
-                              + [T.StructField(c, T.LongType()) for c in ("year", "month", "day", "day_of_week")]
-                              + [T.StructField("first_batch_at", T.TimestampNTZType())])
-        return self._table("dim_date", schema)
+        return self._table("dim_date").read()
 
     def dim_company(self) -> DataFrame:
-        schema = T.StructType([T.StructField("company_id", T.LongType())]
-                              + [T.StructField(c, T.StringType()) for c in COMPANY_COLUMNS[:-1]]
-                              + [T.StructField("market_capitalization", T.LongType()),
-                                 T.StructField("first_batch_at", T.TimestampNTZType())])
-        return self._table("dim_company", schema)
+        return self._table("dim_company").read()
 
     def fact(self) -> DataFrame:
-        schema = T.StructType([T.StructField("company_id", T.LongType()),
-                               T.StructField("date_id", T.LongType())]
-                              + [T.StructField(c, T.DoubleType()) for c in ("open", "high", "low", "close")]
-                              + [T.StructField("stock_volume", T.LongType()),
-                                 T.StructField("batch_at", T.TimestampNTZType())])
-        return self._table("fact_weekly_stock_price", schema)
+        return self._table("fact_weekly_stock_price").read()
 
     def star(self) -> S.Star:
         return S.Star(self.dim_date(), self.dim_company(), self.fact())
@@ -142,7 +73,7 @@ class IncrementalLoader:
         saved = df.transform(durable)
         n = saved.count()
         if n:
-            saved.write.mode("append").parquet(self._path(name))
+            self._table(name).append(saved)
         return n
 
     def merge(self, bars: DataFrame, companies: DataFrame, batch_at) -> dict[str, int]:
@@ -165,22 +96,14 @@ class IncrementalLoader:
                                        "dim_company")
 
         facts = S.new_facts(bars, self.dim_company(), self.dim_date(), self.fact(), self.dedupe)
-        added_facts = self._append(facts.select(*S.FACT_COLUMNS, b.alias("batch_at")),
+        added_facts = self._append(facts.select(*S.FACT_COLUMNS, "year", b.alias("batch_at")),
                                    "fact_weekly_stock_price")
-        self._mark_done(b)
         return {"dim_date": added_dates, "dim_company": added_companies, "fact": added_facts}
 
-    def _done(self) -> DataFrame:
-        schema = T.StructType([T.StructField("batch_at", T.TimestampNTZType())])
-        return self._table("merged_batches", schema)
-
-    def _batch_done(self, b) -> bool:
-        return self._done().where(F.col("batch_at") == b).limit(1).count() > 0
 
-    def _mark_done(self, b) -> None:
-        if not self._batch_done(b):
-            self.spark.range(1).select(b.alias("batch_at")).write.mode("append").parquet(
-                self._path("merged_batches"))
+def dropped_bars(spark: SparkSession, root: str) -> StoredTable:
+    """The report of bars that merges dropped for lack of a company, kept beside the star."""
+    return StoredTable(spark, f"{root}/dropped_bars", "batch_at timestamp_ntz, symbol string, bars bigint, dates_added bigint")
 
 
 def merge_landed_batch(loader: IncrementalLoader, store: LandingStore, batch) -> dict[str, int]:
@@ -188,20 +111,54 @@ def merge_landed_batch(loader: IncrementalLoader, store: LandingStore, batch) ->
 
     Rows that land during the merge wait for the next one.
     """
-    own = F.col("batch_at") == F.lit(batch).cast("timestamp_ntz")
-    bars, companies = store.bars().where(own), store.companies().where(own)
+    bars, companies = store.batch("stock_info", batch), store.batch("company_info", batch)
     added = loader.merge(bars.drop(*LANDING_KEYS), companies.drop(*LANDING_KEYS), batch)
+    report = dropped_bars(store.spark, loader.root)
+    known = report.read().select("batch_at", "symbol")
+    report.append(durable(S.bars_without_company(bars, loader.star()).join(known, ["batch_at", "symbol"], "left_anti")))
     store.retire(bars.select(*LANDING_KEYS).unionByName(companies.select(*LANDING_KEYS)))
     return added
 
 
-def load_pending_batches(loader: IncrementalLoader, store: LandingStore) -> list:
-    """Merge every landed, unretired batch in order, retiring each after its merge."""
-    bars, companies = store.bars(), store.companies()
-    batches = [r["batch_at"] for r in
-               bars.select("batch_at").unionByName(companies.select("batch_at"))
-               .where(F.col("batch_at").isNotNull()).distinct().orderBy("batch_at").collect()]
-    for batch in batches:
-        merge_landed_batch(loader, store, batch)
-    return batches
+class Warehouse:
+    """A landing store and the star schema merged from it, under one root that every weekly run is given.
+
+    The first run builds the star from all batches at once; later runs merge
+    only batches with rows that wait.  A star is written to a folder of its
+    own with the list of batches it holds, and counts once ``stars`` names
+    it, so a first run that was interrupted is begun again.
+    """
 
+    def __init__(self, spark: SparkSession, root: str, store: LandingStore | None = None):
+        self.spark, self.root = spark, root.rstrip("/")
+        self.stars = StoredTable(spark, f"{self.root}/stars", "folder string")
+        self.landing = store or LandingStore(spark, f"{self.root}/landing")
+        found = self.stars.read().orderBy("folder").first()
+        self._open(found["folder"] if found else None)
+
+    def _open(self, folder: str | None) -> None:
+        self.loader = IncrementalLoader(self.spark, f"{self.root}/{folder}") if folder else None
+        self.store = LandingStore(self.spark, self.landing.root, f"{self.root}/{folder}") if folder else self.landing
+
+    def merge_waiting(self, through=None) -> list:
+        """Bring the star up to date with the landed batches, up to ``through`` if given; returns those merged one by one."""
+        merged = []
+        if self.loader is None:
+            self._build(through)
+        else:
+            for batch in self.store.waiting_batches():
+                if through is None or batch <= through:
+                    merge_landed_batch(self.loader, self.store, batch)
+                    merged.append(batch)
+        return merged
+
+    def _build(self, through) -> None:
+        folder = f"star-{uuid.uuid4().hex}"
+        store = LandingStore(self.spark, self.landing.root, f"{self.root}/{folder}")
+        due = F.lit(True) if through is None else F.col("batch_at") <= F.lit(through).cast("timestamp_ntz")
+        bars, companies = store.bars().where(due), store.companies().where(due)
+        star = write_star(S.replay_star(bars, companies), f"{self.root}/{folder}")
+        dropped_bars(self.spark, f"{self.root}/{folder}").append(S.bars_without_company(bars, star))
+        store.retire(bars.select(*LANDING_KEYS).unionByName(companies.select(*LANDING_KEYS)))
+        self.stars.append(self.spark.createDataFrame([(folder,)], self.stars.schema).coalesce(1))
+        self._open(folder)

@@ -8,8 +8,6 @@ with this run's load time.
 
 from __future__ import annotations
 
-import time
-from collections.abc import Callable
 from datetime import datetime
 
 import pandas as pd
@@ -19,12 +17,12 @@ from pyspark.sql import types as T
 
 from tickerflow.operators import star as S
 from tickerflow.plans.landing import landing_bars, landing_companies
-from tickerflow.plans.loads import IncrementalLoader
-from tickerflow.plans.star_jobs import write_star
+from tickerflow.plans.loads import IncrementalLoader, write_star
 from tickerflow.plans.transform import transform
 from tickerflow.schemas import RAW_DOC_SCHEMA
 from tickerflow.session import durable, scratch_path
 from tickerflow.sources import api
+from tickerflow.sources.stored_tables import write_once
 from tickerflow.sources.tables import read_table
 from tickerflow.streaming import ingest as I
 from tickerflow.streaming.sources import csv_file_stream, lines_of_files
@@ -32,13 +30,27 @@ from tickerflow.streaming.sources import csv_file_stream, lines_of_files
 TABLE_NAMES = ("dim_date", "dim_company", "fact_weekly_stock_price")
 
 
-def fetch_and_land(spark: SparkSession, folder: str, transport: api.Transport, out_root: str,
-                   run_id: str, partitions: int = 2, sleep: Callable[[float], None] = time.sleep) -> DataFrame:
-    """Fetch every planned request and land the bodies unchanged; returns the landed responses."""
+def fetch_log(spark: SparkSession, folder: str, transport: api.Transport, out_root: str, run_id: str,
+              partitions: int = 2, clock: api.WallClock | api.SimulatedClock | None = None) -> DataFrame:
+    """Fetch every planned request once for the run, land the last replies, and return all attempts.
+
+    The attempts are stored before anything is landed.  So a run that is
+    repeated asks for nothing twice and lands only what is missing.
+    """
     plan = api.plan_requests(read_table(spark, folder, "watchlist_entries"),
                              read_table(spark, folder, "api_feeds"))
-    responses = api.fetch_responses(plan, transport, partitions, sleep).transform(durable)
-    landed = api.land_responses(responses, out_root, run_id)
+    attempts = api.fetch_attempts(plan, transport, partitions, clock=clock)
+    log = spark.read.schema(attempts.schema).parquet(
+        write_once(spark, f"{out_root.rstrip('/')}/fetch_log/{run_id}", attempts.write.parquet))
+    api.land_responses(log.where("landed"), out_root, run_id)
+    return log
+
+
+def fetch_and_land(spark: SparkSession, folder: str, transport: api.Transport, out_root: str,
+                   run_id: str, partitions: int = 2, clock: api.WallClock | api.SimulatedClock | None = None) -> DataFrame:
+    """Fetch every planned request and land the bodies unchanged; returns the landed responses."""
+    log = fetch_log(spark, folder, transport, out_root, run_id, partitions, clock)
+    landed = api.land_responses(log.where("landed"), out_root, run_id)
     if not landed:
         return spark.createDataFrame([], api.LANDED_SCHEMA)
     return spark.read.schema(api.LANDED_SCHEMA).json(landed)
@@ -60,11 +72,11 @@ def as_raw_documents(landed: DataFrame, run_id: str) -> DataFrame:
 def end_to_end_refresh(spark: SparkSession, folder: str, transport: api.Transport,
                        work_root: str | None = None, run_id: str = "manual-run",
                        load_at: datetime | None = None,
-                       sleep: Callable[[float], None] = time.sleep, partitions: int = 2) -> DataFrame:
+                       clock: api.WallClock | api.SimulatedClock | None = None, partitions: int = 2) -> DataFrame:
     """Run one refresh on top of the star replayed from the history; returns per-table counts."""
     root = (work_root or scratch_path(spark, "refresh")).rstrip("/")
     run_log = read_table(spark, folder, "run_log")
-    landed = fetch_and_land(spark, folder, transport, f"{root}/raw", run_id, partitions, sleep)
+    landed = fetch_and_land(spark, folder, transport, f"{root}/raw", run_id, partitions, clock)
     docs = as_raw_documents(landed, run_id).transform(durable)
     transform(docs.where(F.col("feed") == "weekly_series").drop("feed"),
               docs.where(F.col("feed") == "company_overview").drop("feed"),

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,24 +13,13 @@ from tickerflow.functions.dates import week_start
 from tickerflow.operators import star as S
 from tickerflow.operators.batches import successful_loads
 from tickerflow.plans.bar_jobs import LOADED_BARS_SQL
-from tickerflow.plans.landing import landing_bars, landing_companies, loaded_bars, run_log
-from tickerflow.plans.loads import LANDING_KEYS, IncrementalLoader, LandingStore, merge_landed_batch
+from tickerflow.plans.landing import landing_bars, landing_companies, loaded_bars, run_log, stored_landing
+from tickerflow.plans.landing_store import LandingStore, stage_store
+from tickerflow.plans.loads import Warehouse, merge_landed_batch, write_star
 from tickerflow.schemas import BAR_MEASURES, COMPANY_COLUMNS
 from tickerflow.session import scratch_path
 
 
-def write_star(star: S.Star, root: str) -> S.Star:
-    """Write the three tables as Parquet under ``root`` and return them read back."""
-    spark = star.fact.sparkSession
-    out = {}
-    for name, df in (("dim_date", star.dim_date), ("dim_company", star.dim_company),
-                     ("fact_weekly_stock_price", star.fact)):
-        path = f"{root}/{name}"
-        df.write.mode("overwrite").parquet(path)
-        out[name] = spark.read.parquet(path)
-    return S.Star(out["dim_date"], out["dim_company"], out["fact_weekly_stock_price"])
-
-
 def _landings(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     """Landing rows of both feeds; each is derived from checkpointed parses, so reuse is cheap."""
     return landing_bars(spark, folder), landing_companies(spark, folder)
@@ -39,7 +30,12 @@ def replayed_star(spark: SparkSession, folder: str, dedupe: bool = False,
     """The stored star after every batch has been merged, written under ``out_root``."""
     bars, companies = _landings(spark, folder)
     star = S.replay_star(bars, companies, dedupe)
-    return write_star(star, out_root or scratch_path(spark, "star"))
+    return write_star(star, _new_folder(spark, out_root, "star"))
+
+
+def _new_folder(spark: SparkSession, out_root: str | None, name: str) -> str:
+    """A folder for tables built from scratch: always a new one, as nothing stored is replaced."""
+    return f"{out_root.rstrip('/')}/{name}-{uuid.uuid4().hex}" if out_root else scratch_path(spark, name)
 
 
 FACT_OUTPUT = ("company_id", "date_id", "symbol", "name", "market_capitalization", "date",
@@ -49,55 +45,60 @@ FACT_OUTPUT = ("company_id", "date_id", "symbol", "name", "market_capitalization
 def initial_load_star(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
     """Dimensions and fact built from scratch out of the earliest load batch."""
     bars, companies = _landings(spark, folder)
-    star = write_star(S.initial_load(bars, companies), out_root or scratch_path(spark, "initial"))
+    star = write_star(S.initial_load(bars, companies), _new_folder(spark, out_root, "initial"))
     return S.fact_with_dimensions(star).select(
         "company_id", "date_id", "symbol", "name", "market_capitalization", "date",
         "day_of_week", *BAR_MEASURES)
 
 
+def open_warehouse(spark: SparkSession, folder: str, out_root: str | None) -> Warehouse:
+    """The warehouse at ``out_root`` with all stage files landed; without a root a new one over the shared landing."""
+    if out_root:
+        house = Warehouse(spark, out_root)
+        stored_landing(spark, folder, house.landing)
+        return house
+    return Warehouse(spark, scratch_path(spark, "warehouse"), stored_landing(spark, folder))
+
+
 def incremental_load_star(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
     """Final fact rows after merging every batch, with the batch that inserted each.
 
-    The landed rows go to a landing store, every batch is merged (dates,
-    then companies, then facts against the updated dimensions), the bars
-    dropped for lack of a company are reported, and only then are the
-    merged batches retired from landing.
+    Given the same ``out_root`` again, a run lands only files it has not seen,
+    merges only batches with rows that wait, and completes what an earlier run
+    left undone.  Bars without a company are reported in the table
+    ``dropped_bars`` beside the star.
     """
-    root = f"{out_root.rstrip('/')}/{uuid.uuid4().hex}" if out_root else scratch_path(spark, "incremental")
-    bars, companies = _landings(spark, folder)
-    store = LandingStore(spark, f"{root}/landing")
-    store.append_bars(bars)
-    store.append_companies(companies)
-    landed_bars, landed_companies = store.bars(), store.companies()
-    star = write_star(S.replay_star(landed_bars, landed_companies), f"{root}/star")
-    dropped_bars(landed_bars, landed_companies).write.mode("overwrite").parquet(f"{root}/reports/dropped_bars")
-    store.retire(landed_bars.select(*LANDING_KEYS).unionByName(landed_companies.select(*LANDING_KEYS)))
-    return S.fact_with_dimensions(star).select(*FACT_OUTPUT, "batch_at")
+    house = open_warehouse(spark, folder, out_root)
+    house.merge_waiting()
+    return S.fact_with_dimensions(house.loader.star()).select(*FACT_OUTPUT, "batch_at")
 
 
-def incremental_merge_one_batch(spark: SparkSession, folder: str, batch=None) -> DataFrame:
+def incremental_merge_one_batch(spark: SparkSession, folder: str, batch=None, out_root: str | None = None) -> DataFrame:
     """The weekly load: merge one landed batch into the stored star; rows added to and held by each table.
 
-    ``batch`` is the time of a load and defaults to the latest one.  The
-    stored tables first get the state that all earlier batches leave.
-    Without any batch all counts are zero.
+    ``batch`` is the time of a load and defaults to the latest one.  All
+    earlier batches are merged first where the warehouse lacks them.  Without
+    any batch all counts are zero.
     """
-    root = scratch_path(spark, "weekly")
-    store, loader = LandingStore(spark, f"{root}/landing"), IncrementalLoader(spark, f"{root}/star")
-    bars, companies = _landings(spark, folder)
-    store.append_bars(bars)
-    store.append_companies(companies)
-    bars, companies = store.bars(), store.companies()
-    if batch is None:
-        batch = bars.select("batch_at").unionByName(companies.select("batch_at")).agg(F.max("batch_at")).first()[0]
-    earlier = F.col("batch_at") < F.lit(batch).cast("timestamp_ntz")
-    write_star(S.replay_star(bars.where(earlier), companies.where(earlier)), f"{root}/star")
-    added = {} if batch is None else merge_landed_batch(loader, store, batch)
+    house = open_warehouse(spark, folder, out_root)
+    batches = house.store.waiting_batches()
+    batch = batch or max(batches, default=None)
+    house.merge_waiting(max((b for b in batches if batch is not None and b < batch), default=datetime.min))
+    added = {} if batch is None else merge_landed_batch(house.loader, house.store, batch)
     rows = [(table, added.get("fact" if table.startswith("fact") else table, 0), held)
-            for table, held in S.table_counts(loader.star()).collect()]
+            for table, held in S.table_counts(house.loader.star()).collect()]
     return spark.createDataFrame(rows, "table_name string, rows_added bigint, row_count bigint")
 
 
+def store_landing_tables(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
+    """Land both stage feeds once; per table and load batch the files, rows and symbols held."""
+    store = stored_landing(spark, folder, LandingStore(spark, out_root) if out_root else None)
+    return reduce(DataFrame.unionByName, [
+        store.history(name).groupBy(F.lit(name).alias("table_name"), "batch_at").agg(
+            F.count_distinct("file_key").alias("files"), F.count("*").alias("row_count"),
+            F.count_distinct("symbol").alias("symbols")) for name in store.tables])
+
+
 def incremental_load_dedupe(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
     """The replay with one profile per new symbol and one fact row per new key."""
     star = replayed_star(spark, folder, True, out_root)
@@ -113,7 +114,7 @@ def year_slice_weekly_bars(spark: SparkSession, folder: str, year: int = 2024) -
     star = replayed_star(spark, folder)
     dates = star.dim_date.where(F.col("year") == year).select("date_id", "date")
     comp = star.dim_company.select("company_id", "symbol", "name")
-    return (star.fact.join(F.broadcast(dates), "date_id").join(comp, "company_id")
+    return (star.fact.where(F.col("year") == year).join(F.broadcast(dates), "date_id").join(comp, "company_id")
             .select("symbol", "name", "date", *BAR_MEASURES))
 
 
@@ -248,14 +249,11 @@ def retire_loaded_batch(spark: SparkSession, folder: str, cutoff=None,
     """Land both feeds, retire every batch at or before ``cutoff`` and return what remains.
 
     ``cutoff`` defaults to the last successful load.  Retiring records the
-    batches in a ``retired_batches`` table next to the landing tables; landing
-    reads exclude them, so rows that land while a merge runs are never lost.
+    batches in a ``retired_batches`` table under ``landing_root``; readers of
+    live rows exclude them, so rows that land while a merge runs are never lost.
     """
-    root = landing_root or scratch_path(spark, "landing")
-    store = LandingStore(spark, root)
-    bars, companies = _landings(spark, folder)
-    store.append_bars(bars)
-    store.append_companies(companies)
+    store = stage_store(spark, folder, landing_root or scratch_path(spark, "landing"))
+    stored_landing(spark, folder)
     if cutoff is None:
         cutoff = successful_loads(run_log(spark, folder)).agg(F.max("load_at")).first()[0]
     store.retire_through(cutoff)

@@ -60,9 +60,10 @@ def series_checks(docs: DataFrame) -> DataFrame:
     d = d.withColumn("_symbol", F.when(_is_string(symbol), F.try_variant_get(symbol, "$", "string")))
     d = d.withColumn("_is_series", F.col("_parts")["Weekly Time Series"].isNotNull()).drop("_parts")
     has_parts = F.array_contains("_keys", "Meta Data") | F.array_contains("_keys", "Weekly Time Series")
+    d = d.withColumn("_message", ~has_parts & _has_any(F.col("_keys"), API_MESSAGE_KEYS))
     reason = (F.when(~file_suffix_is(F.col("object_key")), "not_json_object_key")
               .when(F.col("_keys").isNull(), "unparsable")
-              .when(~has_parts & _has_any(F.col("_keys"), API_MESSAGE_KEYS), "api_message")
+              .when(F.col("_message"), "api_message")
               .when(F.col("_symbol").isNull(), "missing_symbol")
               .when(~F.col("_is_series"), "missing_series"))
     d = d.withColumn("reason", reason)
@@ -125,11 +126,11 @@ def overview_checks(docs: DataFrame) -> DataFrame:
     either = [F.coalesce(a, n) for a, n in zip(absent, nulls)]
     d = d.withColumn("missing", F.filter(F.array(*either), lambda x: x.isNotNull()))
     any_absent = F.exists(F.array(*absent), lambda x: x.isNotNull())
+    d = d.withColumn("_message", _has_any(F.col("_keys"), API_MESSAGE_KEYS) & ~F.array_contains("_keys", "Symbol"))
     reason = (F.when(~file_suffix_is(F.col("object_key")), "not_json_object_key")
               .when(F.col("_keys").isNull(), "unparsable")
               .when(F.size("_keys") == 0, "empty")
-              .when(_has_any(F.col("_keys"), API_MESSAGE_KEYS) & ~F.array_contains("_keys", "Symbol"),
-                    "api_message")
+              .when(F.col("_message"), "api_message")
               .when(any_absent, "missing_field")
               .when(F.size("missing") > 0, "null_field"))
     d = d.withColumn("reason", reason)
