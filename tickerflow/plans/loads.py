@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tickerflow.operators import star as S
 from tickerflow.operators.keys import assign_surrogate_keys
+from tickerflow.operators.restatement import CHANGE_COLUMNS, find_restatements, repaired_fact
 from tickerflow.plans.landing_store import LANDING_KEYS, LandingStore
 from tickerflow.schemas import COMPANY_COLUMNS
 from tickerflow.session import durable
@@ -131,12 +132,13 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str, store: LandingStore | None = None):
         self.spark, self.root = spark, root.rstrip("/")
-        self.stars = StoredTable(spark, f"{self.root}/stars", "folder string")
+        self.stars = StoredTable(spark, f"{self.root}/stars", "folder string, number bigint")
         self.landing = store or LandingStore(spark, f"{self.root}/landing")
-        found = self.stars.read().orderBy("folder").first()
+        found = self.stars.read().orderBy(F.desc("number")).first()
         self._open(found["folder"] if found else None)
 
     def _open(self, folder: str | None) -> None:
+        self._folder = folder
         self.loader = IncrementalLoader(self.spark, f"{self.root}/{folder}") if folder else None
         self.store = LandingStore(self.spark, self.landing.root, f"{self.root}/{folder}") if folder else self.landing
 
@@ -160,5 +162,26 @@ class Warehouse:
         star = write_star(S.replay_star(bars, companies), f"{self.root}/{folder}")
         dropped_bars(self.spark, f"{self.root}/{folder}").append(S.bars_without_company(bars, star))
         store.retire(bars.select(*LANDING_KEYS).unionByName(companies.select(*LANDING_KEYS)))
-        self.stars.append(self.spark.createDataFrame([(folder,)], self.stars.schema).coalesce(1))
+        self._publish(folder)
+
+    def _publish(self, folder: str) -> None:
+        """Make a complete star the one that readers and later runs open."""
+        row = self.spark.createDataFrame([(folder, self.stars.read().count() + 1)], self.stars.schema)
+        self.stars.append(row.coalesce(1))
         self._open(folder)
+
+    def restate(self) -> DataFrame:
+        """Repair the stored facts from the landed bars; returns the changes.  A second repair finds none.
+
+        The repaired star is written beside the old one and then takes its
+        place, so a repair that was interrupted leaves the old one as it was.
+        """
+        star = self.loader.star()
+        changes = durable(find_restatements(star, self.landing.history("stock_info")))
+        if not changes.isEmpty():
+            folder = f"star-{uuid.uuid4().hex}"
+            write_star(S.Star(star.dim_date, star.dim_company, repaired_fact(star, changes)), f"{self.root}/{folder}")
+            for table in (dropped_bars(self.spark, f"{self.root}/{folder}"), LandingStore(self.spark, self.landing.root, f"{self.root}/{folder}").retired):
+                table.append(StoredTable(self.spark, table.path.replace(folder, self._folder), table.columns).read())
+            self._publish(folder)
+        return changes.select(*CHANGE_COLUMNS)

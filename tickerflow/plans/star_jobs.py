@@ -6,18 +6,29 @@ import uuid
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerflow.functions.dates import week_start
 from tickerflow.operators import star as S
 from tickerflow.operators.batches import successful_loads
 from tickerflow.plans.bar_jobs import LOADED_BARS_SQL
-from tickerflow.plans.landing import landing_bars, landing_companies, loaded_bars, run_log, stored_landing
+from tickerflow.operators.companies import company_profile_history
+from tickerflow.operators.keys import assign_surrogate_keys
+from tickerflow.operators.restatement import audit_against_source
+from tickerflow.plans.landing import (clean_bars, landing_bars, landing_companies, loaded_bars, loaded_companies, run_log,
+                                      stored_landing)
 from tickerflow.plans.landing_store import LandingStore, stage_store
 from tickerflow.plans.loads import Warehouse, merge_landed_batch, write_star
-from tickerflow.schemas import BAR_MEASURES, COMPANY_COLUMNS
-from tickerflow.session import scratch_path
+from tickerflow.schemas import BAR_MEASURES, COMPANY_COLUMNS, COMPANY_LENGTH_LIMITS
+from tickerflow.session import durable, scratch_path
+from tickerflow.sources.raw_documents import (flatten_company_overviews, flatten_weekly_series, validate_overview_documents,
+                                              validate_series_documents)
+from tickerflow.sources.stored_tables import write_once
+from tickerflow.sources.tables import read_table
+
+#: The name of the batch made of what failed runs left behind; it comes after every load.
+RECOVERY_BATCH = datetime(9999, 12, 31)
 
 
 def _landings(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -99,6 +110,79 @@ def store_landing_tables(spark: SparkSession, folder: str, out_root: str | None
             F.count_distinct("symbol").alias("symbols")) for name in store.tables])
 
 
+def restate_star(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
+    """Apply price revisions, add missed bars and remove duplicate facts in the stored star; returns every change."""
+    house = open_warehouse(spark, folder, out_root)
+    house.merge_waiting()
+    return house.restate()
+
+
+def audit_star_against_source(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
+    """Stored facts that are missing, unknown, different or repeated against the newest API reports."""
+    house = open_warehouse(spark, folder, out_root)
+    house.merge_waiting()
+    docs = read_table(spark, folder, "series_docs", spread=True)
+    return audit_against_source(house.loader.star(), durable(flatten_weekly_series(docs)), docs)
+
+
+def recover_failed_runs(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
+    """Merge the raw documents that failed runs left behind, with the landed rows no load took; returns the facts gained.
+
+    They form one further batch after the last.  Rejected documents and
+    company rows over a length limit are listed in ``recovery_rejects``, and
+    the raw objects taken in ``consumed_objects``, both beside the star.
+    """
+    house = open_warehouse(spark, folder, out_root)
+    house.merge_waiting()
+    series, overviews = (read_table(spark, folder, name, spread=True) for name in ("series_docs", "overview_docs"))
+    bars = flatten_weekly_series(series).select("symbol", F.col("date").cast("timestamp_ntz").alias("date"), "open", "high",
+                                                "low", "close", F.col("volume").alias("stock_volume"))
+    over_long = reduce(Column.__or__, [F.coalesce(F.length(name) > limit, F.lit(False))
+                                       for name, limit in COMPANY_LENGTH_LIMITS.items()])
+    companies = durable(flatten_company_overviews(overviews).withColumn("over_long", over_long))
+    rejected = (validate_series_documents(series).where("not accepted").select(F.lit("weekly_series").alias("feed"), "doc_id", "reason")
+                .unionByName(validate_overview_documents(overviews).where("not accepted")
+                             .select(F.lit("company_overview").alias("feed"), "doc_id", "reason"))
+                .unionByName(companies.where("over_long").select(F.lit("company_overview").alias("feed"), "doc_id",
+                                                                 F.lit("length").alias("reason"))))
+    write_once(spark, f"{house.loader.root}/recovery_rejects", rejected.write.parquet)
+    waiting = {name: house.landing.history(name).where("batch_at is null") for name in house.landing.tables}
+    house.loader.merge(bars.unionByName(waiting["stock_info"].select(*bars.columns)),
+                       companies.where("not over_long").select(*COMPANY_COLUMNS)
+                       .unionByName(waiting["company_info"].select(*COMPANY_COLUMNS)), RECOVERY_BATCH)
+    consumed = series.select("object_key").unionByName(overviews.select("object_key"))
+    write_once(spark, f"{house.loader.root}/consumed_objects", consumed.write.parquet)
+    gained = S.fact_with_dimensions(house.loader.star()).where(F.col("batch_at") == F.lit(RECOVERY_BATCH).cast("timestamp_ntz"))
+    return gained.select("symbol", "name", "market_capitalization", "date", *BAR_MEASURES)
+
+
+def build_versioned_star(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
+    """Weekly prices with the company profile known at the time, from a star whose companies have versions."""
+    root = _new_folder(spark, out_root, "versioned")
+    clean, history = clean_bars(spark, folder), company_profile_history(loaded_companies(spark, folder))
+    versions = assign_surrogate_keys(history, "company_version_id", ["symbol", "version"])
+    dates = clean.select("date").distinct()
+    dates = assign_surrogate_keys(dates.select("date", *S.date_parts(F.col("date"))), "date_id", ["date"])
+    tables = {}
+    for name, rows in (("dim_company", versions), ("dim_date", dates)):
+        rows.write.parquet(f"{root}/{name}")
+        tables[name] = spark.read.parquet(f"{root}/{name}")
+    versions = tables["dim_company"]
+    # Of the versions that began before the day ended, the last; failing that, the first of all.
+    ended = F.date_add("date", 1).cast("timestamp_ntz")
+    known = (F.col("valid_from") < ended) & (F.col("valid_to").isNull() | (F.col("valid_to") >= ended))
+    predates = (F.col("version") == 1) & ~(F.col("valid_from") < ended)
+    spans = versions.select("symbol", "company_version_id", "version", "valid_from", "valid_to")
+    fact = (clean.join(S.broadcast_checked(spans), "symbol").where(known | predates)
+            .join(tables["dim_date"].select("date_id", "date"), "date")
+            .select("company_version_id", "date_id", "week_start", predates.alias("predates"), "open", "high", "low", "close", "volume"))
+    fact.write.parquet(f"{root}/fact_weekly_stock_price")
+    return (spark.read.parquet(f"{root}/fact_weekly_stock_price").join(versions, "company_version_id")
+            .join(tables["dim_date"].select("date_id", "date"), "date_id")
+            .select("symbol", "week_start", "date", "version", "predates", "name", "exchange", "sector", "industry",
+                    "open", "high", "low", "close", "volume"))
+
+
 def incremental_load_dedupe(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
     """The replay with one profile per new symbol and one fact row per new key."""
     star = replayed_star(spark, folder, True, out_root)
