@@ -42,7 +42,7 @@ PART_BYTES = 16 << 20
 SORT_BYTES = 2 << 20
 BATCH_BYTES = 8 << 20
 SAMPLED_TEXTS = 20_000
-COMMON_SHARE = 0.01
+COMMON_SHARE = 0.02
 MULTIPLIERS = [np.uint64(m) for m in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)]
 #: What is known of a segment; its bytes follow where ``sent`` is set, the others are repeated for certain.
 HEAD = np.dtype([("id", "<i8"), ("version", "<u4"), ("start", "<u4"), ("length", "<u4"), ("key", "<u4"), ("sent", "?")])
@@ -287,10 +287,11 @@ def _shared(heads: np.ndarray) -> np.ndarray:
 
 def _repeated_strings(heads: np.ndarray, pieces: list[bytes], width: int) -> tuple:
     """Ranges of the pieces covered by strings of ``width`` bytes that a piece with a smaller id holds too."""
-    data, lengths = np.frombuffer(b"".join(pieces), np.uint8), heads["length"].astype(np.int64)
-    begins = np.cumsum(lengths) - lengths
-    owner = np.repeat(np.arange(len(heads)), lengths)
-    whole = np.arange(len(data)) <= (begins + lengths - width)[owner]
+    data, begins, owner, whole = _laid_out(heads, pieces, width)
+    # Most pieces share only their anchor: those without a string whose hash occurs twice are not sorted.
+    hopeful = np.unique(owner[_hash_occurs_twice(data, whole, width)])
+    heads, pieces = heads[hopeful], [pieces[i] for i in hopeful]
+    data, begins, owner, whole = _laid_out(heads, pieces, width)
     members, buckets = equal_strings(data, width)
     members, buckets = members[whole[members]], buckets[whole[members]]
     repeated = np.zeros(len(data) + 2, bool)
@@ -305,6 +306,32 @@ def _repeated_strings(heads: np.ndarray, pieces: list[bytes], width: int) -> tup
     return heads["id"][own], heads["version"][own], start, start + (after - first) + width - 1
 
 
+def _laid_out(heads: np.ndarray, pieces: list[bytes], width: int) -> tuple:
+    """The pieces end to end, where each begins, whose every byte is, and where a whole string begins."""
+    data, lengths = np.frombuffer(b"".join(pieces), np.uint8), heads["length"].astype(np.int64)
+    begins = np.cumsum(lengths) - lengths
+    owner = np.repeat(np.arange(len(heads)), lengths)
+    return data, begins, owner, np.arange(len(data)) <= (begins + lengths - width)[owner]
+
+
+def _hash_occurs_twice(data: np.ndarray, whole: np.ndarray, width: int) -> np.ndarray:
+    """Places of strings whose hash may occur more than once; equal strings are all among them."""
+    words = data.astype(np.uint64)
+    for step in (1, 2, 4):
+        words = words[:-step] | words[step:] << np.uint64(8 * step)
+    count = len(data) - width + 1
+    hashes = np.zeros(count, np.uint64)
+    for at in [*range(0, width - 8, 8), width - 8]:
+        hashes = (hashes ^ words[at:at + count]) * MULTIPLIERS[at % 3]
+        hashes ^= hashes >> np.uint64(31)
+    places = np.flatnonzero(whole)
+    hashes = hashes[places]
+    ordered = np.sort(hashes)
+    twice = np.zeros(1 << 22, bool)
+    twice[ordered[1:][ordered[1:] == ordered[:-1]] >> np.uint64(42)] = True
+    return places[twice[hashes >> np.uint64(42)]]
+
+
 def equal_strings(data: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Places whose next ``width`` bytes, 8 or more, occur more than once, by bucket, and their buckets.
 
