@@ -4,7 +4,7 @@ A byte goes when a string of ``width`` bytes that covers it also starts in a
 document with a smaller id.
 
 1. Every string of ``width`` bytes is sent where all equal strings meet: it
-   follows the 12 bytes in it with the least hash.  Neighbouring strings
+   follows the 11 bytes in it with the least hash.  Neighbouring strings
    mostly share those bytes, so they travel together as one segment, which
    is a small multiple of the text instead of ``width`` times its size.
 2. A segment that a batch of documents holds more than once is sent for the
@@ -17,7 +17,7 @@ document with a smaller id.
    strings of ``width`` bytes share a bucket.
 4. The repeated ranges are joined to the documents and cut out.
 
-The 12 bytes of a very common passage would gather the differing strings
+The 11 bytes of a very common passage would gather the differing strings
 around all its copies in one task.  Such places are looked for in a sample of
 the documents, and their strings travel singly, dealt by their whole content.
 The sample only balances the work: the result is the same for any sample.
@@ -36,17 +36,17 @@ from pyspark.sql import functions as F
 
 from tickerflow.operators.joins import join_small
 
-ANCHOR = 12
+ANCHOR = 11
 PIECE_BYTES = 64 << 10
 PART_BYTES = 16 << 20
 SORT_BYTES = 2 << 20
 BATCH_BYTES = 8 << 20
-SAMPLED_TEXTS = 20_000
+SAMPLED_TEXTS = 5_000
 COMMON_SHARE = 0.02
 MULTIPLIERS = [np.uint64(m) for m in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)]
 #: What is known of a segment; its bytes follow where ``sent`` is set, the others are repeated for certain.
 HEAD = np.dtype([("id", "<i8"), ("version", "<u4"), ("start", "<u4"), ("length", "<u4"), ("key", "<u4"), ("sent", "?")])
-SPAN_FIELDS = ["id", "version", "start", "end"]
+SPAN_FIELDS = ["id", "version", "span"]
 
 
 def without_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 50) -> DataFrame:
@@ -65,15 +65,18 @@ def without_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     rows = join_small(rows, repeated, ["id"], "left").select(
         "id", "text", F.when(F.col("count").isNotNull(), text_hash).otherwise(F.lit(0)).alias("version"))
     spans = (repeated_spans(rows, width).groupBy(F.col("id").alias("_id"), F.col("version").alias("_version"))
-             .agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends")))
+             .agg(F.collect_list("span").alias("spans")))
     joined = rows.join(spans, (F.col("id") == F.col("_id")) & (F.col("version") == F.col("_version")), "left")
     id_type = rows.schema["id"].dataType.simpleString()
-    return joined.select("id", "text", "starts", "ends").mapInArrow(
+    return joined.select("id", "text", "spans").mapInArrow(
         _cut, f"id {id_type}, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
 def repeated_spans(rows: DataFrame, width: int) -> DataFrame:
-    """``id, version, start, end``: byte ranges that a smaller id repeats; they may touch and overlap."""
+    """``id, version, span``: byte ranges that a smaller id repeats; they may touch and overlap.
+
+    A span is ``start * 2**32 + end``, as no text is longer than that.
+    """
     texts = rows.where("id is not null").select(F.col("id").cast("long"), "version", "text")
     size, count = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0)), F.count("*")).first()
     parts = -(-size // PART_BYTES) or 1
@@ -87,7 +90,7 @@ def repeated_spans(rows: DataFrame, width: int) -> DataFrame:
         return _repeated(table, width)
 
     return (texts.mapInArrow(send, "part int, segments binary").groupBy("part")
-            .applyInArrow(meet, "id long, version long, start long, end long"))
+            .applyInArrow(meet, "id long, version long, span long"))
 
 
 def common_anchors(texts: DataFrame, width: int, count: int) -> np.ndarray:
@@ -159,7 +162,7 @@ def _split(batch: pa.RecordBatch, width: int, common: np.ndarray | None = None)
     heads = np.zeros(len(begins), HEAD)
     heads["id"], heads["version"] = ids[owner], versions[owner]
     heads["start"], heads["length"] = begins - offsets[owner], lengths
-    heads["key"] = (anchors * MULTIPLIERS[0]) >> np.uint64(32)
+    heads["key"] = (anchors * MULTIPLIERS[0]) >> np.uint64(40)
     data = bytes(data)
     return heads, [data[a:b] for a, b in zip(begins.tolist(), (begins + lengths).tolist())], anchors
 
@@ -191,7 +194,7 @@ def _packed(batch: pa.RecordBatch, width: int, parts: int, common: np.ndarray) -
     heads, anchors = np.concatenate([heads[new], known]), np.concatenate([anchors[new], anchors[again][first]])
     part = (anchors & np.uint64(0xFFFFFFFF)) % np.uint64(parts)
     order = np.lexsort((heads["id"], part))
-    packer, numbers, packed = zstandard.ZstdCompressor(level=3), [], []
+    packer, numbers, packed = zstandard.ZstdCompressor(level=6), [], []
     for some in np.split(order, np.flatnonzero(np.diff(part[order])) + 1):
         if len(some):
             sent = new[some[some < len(new)]]
@@ -271,7 +274,7 @@ def _repeated(table: pa.Table, width: int) -> pa.Table:
 
 def _span_columns(heads: np.ndarray) -> tuple:
     start = heads["start"].astype(np.int64)
-    return heads["id"], heads["version"], start, start + heads["length"]
+    return heads["id"], heads["version"], start << 32 | start + heads["length"]
 
 
 def _shared(heads: np.ndarray) -> np.ndarray:
@@ -303,7 +306,7 @@ def _repeated_strings(heads: np.ndarray, pieces: list[bytes], width: int) -> tup
     first, after = np.flatnonzero(repeated[1:] != repeated[:-1]).reshape(-1, 2).T
     own = owner[first]
     start = heads["start"][own] + first - begins[own]
-    return heads["id"][own], heads["version"][own], start, start + (after - first) + width - 1
+    return heads["id"][own], heads["version"][own], start << 32 | start + (after - first) + width - 1
 
 
 def _laid_out(heads: np.ndarray, pieces: list[bytes], width: int) -> tuple:
@@ -363,9 +366,9 @@ def _cut(batches):
     """Cut the repeated ranges out of every text."""
     for batch in batches:
         made = []
-        for text, starts, ends in zip(*(batch.column(i).to_pylist() for i in (1, 2, 3))):
+        for text, spans in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
             kept, at, removed, runs = [], 0, 0, 0
-            for start, end in sorted(zip(starts or (), ends or ())):
+            for start, end in (divmod(span, 1 << 32) for span in sorted(spans or ())):
                 if start > at or not runs:
                     kept.append(text[at:start])
                     runs += 1
