@@ -7,10 +7,8 @@ from pyspark.sql import functions as F
 
 from tickerflow.operators import bars as B
 from tickerflow.operators import companies as C
-from tickerflow.plans.landing import clean_bars, landing_bars, latest_profiles, loaded_bars, returns
+from tickerflow.plans.landing import clean_bars, landing_bars, latest_profiles, loaded_bars, rejected_files, returns
 from tickerflow.session import durable
-from tickerflow.sources.stage import load_bar_files
-from tickerflow.sources.tables import read_table
 
 
 def bulk_load_bars(spark: SparkSession, folder: str) -> DataFrame:
@@ -156,8 +154,7 @@ def sampled_bar_audit(spark: SparkSession, folder: str, seed: int = 42,
 
 
 def rejected_bar_files(spark: SparkSession, folder: str) -> DataFrame:
-    _, rejected = load_bar_files(read_table(spark, folder, "bar_lines"))
-    return rejected
+    return rejected_files(spark, folder, "stock_info")
 
 
 def bar_landing(spark: SparkSession, folder: str) -> DataFrame:

@@ -56,6 +56,12 @@ def landing_companies(spark: SparkSession, folder: str) -> DataFrame:
     return rows.select(*COMPANY_LANDING_COLUMNS, "batch_at", "landed_at")
 
 
+def rejected_files(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """``file_key, first_bad, reason`` of the files that the landing of table ``name`` refused."""
+    store = stored_landing(spark, folder, bars=name == "stock_info", companies=name == "company_info")
+    return store.landed_files(name).where("reason is not null").select("file_key", "first_bad", "reason")
+
+
 def loaded_bars(spark: SparkSession, folder: str) -> DataFrame:
     """Rows of accepted bar files, with the file's ``landed_at``."""
     return landing_bars(spark, folder).drop("batch_at")
