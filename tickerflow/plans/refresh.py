@@ -1,9 +1,9 @@
 """One manual run, end to end: plan, fetch, land, transform, ingest and merge.
 
 The order is the one the weekly pipeline follows.  Streams are drained
-before the merge starts, so no file of this run is still on its way; the
-merge takes exactly the landing rows no earlier load took and tags them
-with this run's load time.
+before the merge starts, so no file of this run is still on its way.  The
+merge takes exactly the rows that this run landed and tags them with its
+load time.
 """
 
 from __future__ import annotations
@@ -16,18 +16,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickerflow.operators import star as S
-from tickerflow.plans.landing import landing_bars, landing_companies
-from tickerflow.plans.loads import IncrementalLoader, write_star
+from tickerflow.plans.landing_store import BAR_COLUMNS, COMPANY_LANDING
+from tickerflow.plans.loads import STAR_TABLES
+from tickerflow.plans.star_jobs import open_warehouse
+from tickerflow.plans.steps import StepLedger
 from tickerflow.plans.transform import transform
 from tickerflow.schemas import RAW_DOC_SCHEMA
 from tickerflow.session import durable, scratch_path
 from tickerflow.sources import api
-from tickerflow.sources.stored_tables import write_once
+from tickerflow.sources.stored_tables import StoredTable, write_once
 from tickerflow.sources.tables import read_table
 from tickerflow.streaming import ingest as I
-from tickerflow.streaming.sources import csv_file_stream, lines_of_files
-
-TABLE_NAMES = ("dim_date", "dim_company", "fact_weekly_stock_price")
 
 
 def fetch_log(spark: SparkSession, folder: str, transport: api.Transport, out_root: str, run_id: str,
@@ -73,33 +72,40 @@ def end_to_end_refresh(spark: SparkSession, folder: str, transport: api.Transpor
                        work_root: str | None = None, run_id: str = "manual-run",
                        load_at: datetime | None = None,
                        clock: api.WallClock | api.SimulatedClock | None = None, partitions: int = 2) -> DataFrame:
-    """Run one refresh on top of the star replayed from the history; returns per-table counts."""
+    """Run one refresh on top of the stored star; returns the rows each table held before and gained.
+
+    All runs given the same ``work_root`` share its warehouse: the first
+    builds the star from the landed stage, later ones add to it.  A run that
+    failed goes on at the failed step when its ``run_id`` is given again, and
+    a completed one adds nothing.
+    """
+    house = open_warehouse(spark, folder, f"{work_root.rstrip('/')}/warehouse" if work_root else None)
+    house.merge_waiting()
     root = (work_root or scratch_path(spark, "refresh")).rstrip("/")
-    run_log = read_table(spark, folder, "run_log")
+    steps = StepLedger(spark, root, run_id)
+    _, batch = steps.once("start", at=load_at)
     landed = fetch_and_land(spark, folder, transport, f"{root}/raw", run_id, partitions, clock)
-    docs = as_raw_documents(landed, run_id).transform(durable)
-    transform(docs.where(F.col("feed") == "weekly_series").drop("feed"),
-              docs.where(F.col("feed") == "company_overview").drop("feed"),
-              f"{root}/stage", run_id)
-
-    bar_paths = I.StreamPaths(f"{root}/landing_bars", f"{root}/_ckpt/bars")
-    comp_paths = I.StreamPaths(f"{root}/landing_companies", f"{root}/_ckpt/companies")
-    bar_stream = lines_of_files(csv_file_stream(spark, f"{root}/stage/stock_info"))
-    comp_stream = csv_file_stream(spark, f"{root}/stage/company_info")
-    I.drain(I.ingest_bar_stream(bar_stream, run_log, bar_paths))
-    I.drain(I.ingest_company_stream(comp_stream, run_log, comp_paths))
-
-    history = S.replay_star(landing_bars(spark, folder).transform(durable),
-                            landing_companies(spark, folder).transform(durable))
-    star_root = f"{root}/star"
-    stored = write_star(history, star_root)
-    before = {n: t.count() for n, t in zip(TABLE_NAMES, (stored.dim_date, stored.dim_company, stored.fact))}
-
-    batch = load_at or datetime.now().replace(microsecond=0)
-    new_bars = spark.read.parquet(bar_paths.table("stock_info")).where(F.col("batch_at").isNull())
-    new_comps = spark.read.parquet(comp_paths.table("company_info")).where(F.col("batch_at").isNull())
-    added = IncrementalLoader(spark, star_root).merge(
-        new_bars.drop("batch_at", "epoch"), new_comps.drop("batch_at", "epoch"), batch)
-    rows = [(n, before[n], added[k], before[n] + added[k])
-            for n, k in zip(TABLE_NAMES, ("dim_date", "dim_company", "fact"))]
-    return spark.createDataFrame(rows, "table_name string, rows_before bigint, rows_added bigint, rows_after bigint")
+
+    def write_stage(path: str) -> None:
+        docs = as_raw_documents(landed, run_id).transform(durable)
+        transform(docs.where(F.col("feed") == "weekly_series").drop("feed"),
+                  docs.where(F.col("feed") == "company_overview").drop("feed"), path, run_id)
+
+    stage, _ = steps.once("stage", write_stage)
+    run_log = read_table(spark, folder, "run_log")
+    landing, _ = steps.once("landing", lambda path: I.ingest_csv_stage(spark, stage, run_log, path))
+    bars, companies = (StoredTable(spark, f"{landing}/{name}/{name}", f"{columns}, landed_at timestamp_ntz").read()
+                       for name, columns in (("stock_info", BAR_COLUMNS), ("company_info", COMPANY_LANDING)))
+    steps.once("merge", lambda path: house.loader.merge(bars, companies, batch), at=batch)
+    return _gains(house.loader.star(), batch)
+
+
+def _gains(star: S.Star, batch: datetime) -> DataFrame:
+    """Rows of each table before a batch was merged, added by it, and now."""
+    mine, parts = F.lit(batch).cast("timestamp_ntz"), []
+    for name, rows, column in zip(STAR_TABLES, (star.dim_date, star.dim_company, star.fact),
+                                  ("first_batch_at", "first_batch_at", "batch_at")):
+        parts.append(rows.agg(F.count("*").alias("rows_after"), F.count_if(F.col(column) == mine).alias("rows_added"))
+                     .select(F.lit(name).alias("table_name"), (F.col("rows_after") - F.col("rows_added")).alias("rows_before"),
+                             "rows_added", "rows_after"))
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
