@@ -1,5 +1,7 @@
 """Archives, url verdicts and vector operators against plain versions, on rows made up for the tests."""
 
+from datetime import datetime
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -24,6 +26,40 @@ def test_archives_round_trip(spark):
         assert record["payload"] == (payload if first == page_id else None)
     picked = warc.read_records(spark, path, ["urn:page:5"]).collect()
     assert [bytes(r["payload"]) for r in picked] == [b"line\r\n\r\nline"]
+    assert warc.read_records(spark, path, ["urn:page:99"]).count() == 0
+
+
+def test_records_carry_the_headers_that_the_standard_requires(spark):
+    path = scratch_path(spark, "test-warc")
+    pages = spark.createDataFrame([(1, "u", "same"), (2, "u", "same")], "page_id long, url string, html string")
+    warc.write_archives(pages, path, captured_at=datetime(2024, 5, 6, 7, 8, 9))
+    heads = {}
+    for row in spark.read.parquet(f"{path}/bundles").join(spark.read.parquet(f"{path}/index"), "bundle_id").collect():
+        plain = warc.read_frame(bytes(row["data"]), row["frame"])[row["start"]:row["start"] + row["length"]]
+        heads[row["record_id"]] = dict(line.split(": ", 1) for line in plain.decode().split("\r\n\r\n")[0].split("\r\n")[1:])
+    required = {"WARC-Record-ID", "Content-Length", "WARC-Date", "WARC-Type"}
+    assert all(required <= set(head) and head["WARC-Date"] == "2024-05-06T07:08:09Z" for head in heads.values())
+    assert heads["urn:page:2"]["WARC-Profile"].endswith("identical-payload-digest") and "WARC-Profile" not in heads["urn:page:1"]
+
+
+def test_no_archives_of_an_empty_table(spark):
+    path = scratch_path(spark, "test-warc")
+    warc.write_archives(spark.createDataFrame([], "page_id long, url string, html string"), path)
+    assert warc.read_archives(spark, path).count() == 0 and warc.read_records(spark, path, ["urn:page:1"]).count() == 0
+
+
+def test_learned_verdicts_of_urls_left_out_of_the_rules(spark):
+    """Long numbered paths are blocked by the rules; the same kind of url on hosts that no rule names must be too."""
+    def url(host, number, bad):
+        return f"http://{host}/{f'{number * 7919:09d}/' * 3 if bad else 'about/us'}?n={number % 3}"
+
+    rows = [(n, url(f"{'bad' if n % 2 else 'good'}{n % 40}.example", n, n % 2), "clash") for n in range(400)]
+    rows += [(n, url(f"new{n}.test", n, n % 2), "clash") for n in range(400, 500)]
+    rules = [url_filter.Rule("block" if n % 2 else "allow", f"{'bad' if n % 2 else 'good'}{n}.example") for n in range(40)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, features string")
+    found = url_filter.judge_urls(pages, rules, ["page_id"], trees=3).where("rule is null").collect()
+    assert len(found) == 100
+    assert sum(r["verdict"] == ("block" if r["page_id"] % 2 else "allow") for r in found) >= 95
 
 
 def test_url_rules_and_verdicts(spark):

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ALLOW, BLOCK = "allow", "block"
+FOLDS = 5
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _PARTS = r"://([^/?#]*)([^?#]*)"
 
@@ -87,18 +88,23 @@ def judge_urls(pages: DataFrame, rules: list[Rule], keep: list[str], url_col: st
     ruled = apply_rules(pages, rules, keep, url_col)
     labelled = ruled.where("verdict is not null").withColumn("label", (F.col("verdict") == BLOCK).cast("double"))
     suffix = host_suffix(F.col("host"))
-    # Two good and two bad sightings are added, so that a rare suffix stays near one half.
-    rates = labelled.groupBy(suffix.alias("suffix")).agg(
-        ((F.sum("label") + 2) / (F.count("*") + 4)).alias("suffix_rate"), F.log1p(F.count("*")).alias("suffix_count"))
-
-    def featured(rows: DataFrame) -> DataFrame:
-        known = rows.join(rates, suffix == F.col("suffix"), "left")
+    fold = F.pmod(F.xxhash64("url"), F.lit(FOLDS)).cast("int")
+    folds = labelled.groupBy(suffix.alias("suffix"), fold.alias("fold")).agg(F.sum("label").alias("bad"), F.count("*").alias("all"))
+    seen_suffixes = folds.groupBy("suffix").agg(
+        F.sum("bad").alias("bad"), F.sum("all").alias("all"),
+        F.map_from_entries(F.collect_list(F.struct("fold", F.struct("bad", "all")))).alias("by_fold"))
+
+    def featured(rows: DataFrame, learning: bool) -> DataFrame:
+        """Features of the rows; one to learn from does not count its own fold, so never its own label."""
+        known = rows.join(seen_suffixes, suffix == F.col("suffix"), "left")
+        own = F.col("by_fold")[fold] if learning else F.lit(None).cast("struct<bad: double, all: bigint>")
+        bad, seen = (F.coalesce(F.col(name), F.lit(0)) - F.coalesce(own[name], F.lit(0)) for name in ("bad", "all"))
+        # Two good and two bad sightings are added, so that a rare suffix stays near one half.
         return known.withColumn("features", array_to_vector(F.concat(
-            lexical_features(F.col("url"), F.col("host"), F.col("path")),
-            F.array(F.coalesce("suffix_rate", F.lit(0.5)), F.coalesce("suffix_count", F.lit(0.0))))))
+            lexical_features(F.col("url"), F.col("host"), F.col("path")), F.array((bad + 2) / (seen + 4), F.log1p(seen)))))
 
     sample = labelled.select("url", "host", "path", "label").orderBy(F.xxhash64("url"), "url").limit(training_rows)
-    training = featured(sample).select("features", "label").coalesce(4).cache()
+    training = featured(sample, True).select("features", "label").coalesce(4).cache()
     seen = [r["label"] for r in training.select("label").distinct().collect()]
     columns = [*keep, "host", "path", "rule"]
     if len(seen) < 2:
@@ -107,5 +113,5 @@ def judge_urls(pages: DataFrame, rules: list[Rule], keep: list[str], url_col: st
     model = GBTClassifier(maxIter=trees, maxDepth=depth, seed=5).fit(training)
     training.unpersist()
     blocked = vector_to_array("probability")[1] >= 0.5
-    return model.transform(featured(ruled)).select(
+    return model.transform(featured(ruled, False)).select(
         *columns, F.coalesce("verdict", F.when(blocked, BLOCK).otherwise(ALLOW)).alias("verdict"))

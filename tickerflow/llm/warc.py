@@ -3,10 +3,10 @@
 A bundle is one value of bounded size: WARC records grouped into independent
 Zstandard frames, then a seek table in a skippable frame at the end, which
 any seekable-format reader understands.  An index maps every record to its
-frame and its place within the frame, so one record costs one frame.
+bundle, its frame and its place within the frame, so one record costs one frame.
 
 Bundles are kept as binary rows of a Parquet table, so that every file
-system Spark writes to can hold them.  A payload that occurs more than once
+system Spark writes to can hold them.  The index is a table of its own.  A payload that occurs more than once
 is stored once; the other records are revisits that refer to it.
 """
 
@@ -16,6 +16,7 @@ import base64
 import hashlib
 import struct
 from collections.abc import Iterable, Iterator
+from datetime import UTC, datetime
 
 import pyarrow as pa
 import zstandard
@@ -27,6 +28,10 @@ SKIPPABLE_MAGIC = 0x184D2A5E
 SEEKABLE_MAGIC = 0x8F92EAB1
 FRAME_BYTES = 256 << 10
 BUNDLE_BYTES = 4 << 20
+REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+# Parquet looks at the size of what it has buffered after every row, as one row is a whole bundle.
+BUNDLE_OPTIONS = {"parquet.page.size.row.check.min": 1, "parquet.page.size.row.check.max": 1,
+                  "parquet.block.size.row.check.min": 1, "parquet.block.size.row.check.max": 1}
 BUNDLE_SCHEMA = ("bundle_id string, data binary, "
                  "records array<struct<record_id:string,frame:int,start:long,length:long>>")
 RECORD_SCHEMA = ("record_id string, record_type string, target_uri string, payload_digest string, "
@@ -38,14 +43,14 @@ def payload_digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def format_record(record_id: str, uri: str, payload: bytes, refers_to: str | None) -> bytes:
+def format_record(record_id: str, uri: str, payload: bytes, refers_to: str | None, date: str) -> bytes:
     """One WARC record; a revisit keeps the digest and length of its payload but not the payload."""
     body = payload if refers_to is None else b""
     headers = ["WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}",
-               f"WARC-Record-ID: <{record_id}>", f"WARC-Target-URI: {' '.join(uri.split())}",
+               f"WARC-Record-ID: <{record_id}>", f"WARC-Date: {date}", f"WARC-Target-URI: {' '.join(uri.split())}",
                f"WARC-Payload-Digest: sha1:{payload_digest(payload)}", f"X-Payload-Length: {len(payload)}"]
     if refers_to is not None:
-        headers.append(f"WARC-Refers-To: <{refers_to}>")
+        headers += [f"WARC-Refers-To: <{refers_to}>", f"WARC-Profile: {REVISIT_PROFILE}"]
     headers.append(f"Content-Length: {len(body)}")
     return "\r\n".join(headers).encode() + b"\r\n\r\n" + body + b"\r\n\r\n"
 
@@ -109,15 +114,17 @@ def make_bundles(records: Iterable[tuple[str, bytes]]) -> Iterator[tuple[bytes,
 
 
 def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", uri_col: str = "url",
-                   payload_col: str = "html", min_revisit_bytes: int = 0) -> None:
-    """Write one record per row of ``pages`` as a new table of bundles at ``path``.
+                   payload_col: str = "html", min_revisit_bytes: int = 0, captured_at: datetime | None = None) -> None:
+    """Write one record per row of ``pages`` to new tables of bundles and of their index under ``path``.
 
     Record ids are ``urn:page:<id>``.  Of the rows with equal payloads of at
     least ``min_revisit_bytes`` bytes the one with the smallest id is the
     response and the others are revisits of it; with a repeated id one of
     its rows is.  A null payload is empty, a null uri is written empty, and
-    a null id sorts last.
+    a null id sorts last.  All records carry the time ``captured_at``, by
+    default that of the call.
     """
+    date = (captured_at or datetime.now(UTC)).strftime("%Y-%m-%dT%H:%M:%SZ")
     rows = pages.select(F.col(id_col).cast("string").alias("id"), F.coalesce(uri_col, F.lit("")).alias("uri"),
                         F.coalesce(F.col(payload_col).cast("binary"), F.lit(b"")).alias("payload"),
                         F.struct(F.col(id_col).isNull().alias("missing"), F.col(id_col).alias("id"),
@@ -135,7 +142,7 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", uri_col
             for batch in batches:
                 for record_id, uri, payload, refers in zip(*(c.to_pylist() for c in batch.columns)):
                     name = f"urn:page:{'' if record_id is None else record_id}"
-                    yield name, format_record(name, uri, payload, None if refers is None else f"urn:page:{refers}")
+                    yield name, format_record(name, uri, payload, None if refers is None else f"urn:page:{refers}", date)
 
         part = TaskContext.get().partitionId()
         for number, (data, index) in enumerate(make_bundles(records())):
@@ -144,19 +151,23 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", uri_col
                 schema=pa.schema([("bundle_id", pa.string()), ("data", pa.binary()), ("records", pa.list_(pa.struct(
                     [("record_id", pa.string()), ("frame", pa.int32()), ("start", pa.int64()), ("length", pa.int64())])))]))
 
-    joined.mapInArrow(run, BUNDLE_SCHEMA).write.parquet(path)
+    joined.mapInArrow(run, BUNDLE_SCHEMA).write.options(**BUNDLE_OPTIONS).parquet(f"{path}/bundles")
+    index = pages.sparkSession.read.schema(BUNDLE_SCHEMA).parquet(f"{path}/bundles").select("bundle_id", F.inline("records"))
+    index.repartitionByRange("record_id").sortWithinPartitions("record_id").write.parquet(f"{path}/index")
 
 
 def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> DataFrame:
-    """Every record of the bundles at ``path``, with the columns of ``RECORD_SCHEMA``."""
-    return _read(spark.read.parquet(path).select("data", "records"), payloads)
+    """Every record of the bundles under ``path``, with the columns of ``RECORD_SCHEMA``."""
+    return _read(spark.read.schema(BUNDLE_SCHEMA).parquet(f"{path}/bundles").select("data", "records"), payloads)
 
 
 def read_records(spark: SparkSession, path: str, record_ids: list[str]) -> DataFrame:
-    """The named records only: the index picks the bundles, and only their frames are decompressed."""
+    """The named records only: the index names their bundles, and only their frames are decompressed."""
+    places = spark.read.parquet(f"{path}/index").where(F.col("record_id").isin(record_ids))
+    named = [row["bundle_id"] for row in places.select("bundle_id").distinct().collect()]
     wanted = F.filter("records", lambda r: r["record_id"].isin(record_ids))
-    found = spark.read.parquet(path).select("data", wanted.alias("records")).where(F.size("records") > 0)
-    return _read(found, True)
+    bundles = spark.read.schema(BUNDLE_SCHEMA).parquet(f"{path}/bundles").where(F.col("bundle_id").isin(named))
+    return _read(bundles.select("data", wanted.alias("records")), True)
 
 
 def _read(bundles: DataFrame, payloads: bool) -> DataFrame:
