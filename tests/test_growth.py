@@ -23,3 +23,20 @@ def test_later_splits_are_counted_in_one_pass(spark):
     adjusted = split_adjusted_prices(clean, splits)
     assert "unboundedfollowing" not in plan(adjusted)
     assert [r["adj_close"] for r in adjusted.orderBy("week_start").collect()] == [2.0, 4.0, 12.0]
+
+
+def test_line_parser_is_small_enough_for_the_compiler(spark):
+    # The JVM interprets methods of more than 8000 bytes instead of compiling them.
+    parsed = parse_bar_lines(spark.range(5).selectExpr("'f' file_key", "int(id + 1) line_no", "concat('A,2024-01-05,1,2,3,4,', id) line",
+                                                       "timestamp_ntz'2024-01-06 00:00:00' landed_at"))
+    code = spark._jvm.PythonSQLUtils.explainString(parsed._jdf.queryExecution(), "codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", code)]
+    assert sizes and max(sizes) < 8000
+
+
+def test_odd_lines_are_typed_like_plain_ones(spark):
+    lines = ["A,2024-01-05,1,2,3,4,5", '"A","2024-01-05 00:00:00","1.0",2e0, 3 ,+4,"5"', "A,2024-01-05,,NULL,null,,", "A,2024-02-30,1,2,3,4,5",
+             "A,2024-01-05,1,2,3,None,5", "A,2024-01-05,1,2,3,4,5,", "A,2024-01-05,1,2,3,4,99999999999999999999"]
+    rows = parse_bar_lines(spark.createDataFrame([("f", i + 2, line, None) for i, line in enumerate(lines)], LINES)).orderBy("line_no").collect()
+    assert [r["bad_reason"] for r in rows] == [None, None, None, "date", "number", "width", "number"]
+    assert rows[0][3:] == rows[1][3:] and rows[0]["close"] == 4.0 and rows[2]["symbol"] == "A" and set(rows[2][5:]) == {None}
