@@ -25,6 +25,12 @@ def test_later_splits_are_counted_in_one_pass(spark):
     assert [r["adj_close"] for r in adjusted.orderBy("week_start").collect()] == [2.0, 4.0, 12.0]
 
 
+def test_next_loads_are_found_in_one_pass(spark):
+    stamps = spark.sql("select timestamp_ntz'2024-01-01 10:00:00' _ts")
+    loads = spark.sql("select timestamp_ntz'2024-01-02 10:00:00' load_at")
+    assert "unboundedfollowing" not in plan(next_loads(stamps, loads, "batch_at"))
+
+
 def test_line_parser_is_small_enough_for_the_compiler(spark):
     # The JVM interprets methods of more than 8000 bytes instead of compiling them.
     parsed = parse_bar_lines(spark.range(5).selectExpr("'f' file_key", "int(id + 1) line_no", "concat('A,2024-01-05,1,2,3,4,', id) line",
