@@ -46,3 +46,19 @@ def test_odd_lines_are_typed_like_plain_ones(spark):
     rows = parse_bar_lines(spark.createDataFrame([("f", i + 2, line, None) for i, line in enumerate(lines)], LINES)).orderBy("line_no").collect()
     assert [r["bad_reason"] for r in rows] == [None, None, None, "date", "number", "width", "number"]
     assert rows[0][3:] == rows[1][3:] and rows[0]["close"] == 4.0 and rows[2]["symbol"] == "A" and set(rows[2][5:]) == {None}
+
+
+def test_whole_files_are_not_shuffled_to_drop_copies(spark):
+    known = spark.createDataFrame([("old",)], "file_key string")
+
+    def arrivals(numbers):
+        batch = spark.createDataFrame([(key, n, "x", None) for key in ("new", "old") for n in numbers], LINES)
+        batch = batch.selectExpr("file_key", "line_no", "line", "timestamp_ntz'2024-01-06 00:00:00' landed_at")
+        files, rows = ingest._first_arrivals(batch, known, ["file_key", "line_no"])
+        assert [r["file_key"] for r in files.collect()] == ["new"]
+        return rows
+
+    whole, copied = arrivals([1, 2, 3, 4]), arrivals([1, 1, 4, 4])
+    assert "aggregate" not in plan(whole)
+    assert sorted(r["line_no"] for r in whole.collect()) == [1, 2, 3, 4]
+    assert sorted(r["line_no"] for r in copied.collect()) == [1, 4]
