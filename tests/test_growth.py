@@ -62,3 +62,20 @@ def test_whole_files_are_not_shuffled_to_drop_copies(spark):
     assert "aggregate" not in plan(whole)
     assert sorted(r["line_no"] for r in whole.collect()) == [1, 2, 3, 4]
     assert sorted(r["line_no"] for r in copied.collect()) == [1, 4]
+
+
+def test_stage_files_are_opened_once(spark, tmp_path):
+    for i in range(3):
+        (tmp_path / f"{i}.csv").write_text("header\n")
+    opened = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for rows in batches:
+            opened.add(len(rows))
+            yield rows
+
+    files = csv_file_stream(spark, str(tmp_path))
+    root = scratch_path(spark, "opened_once")
+    log = spark.createDataFrame([], "load_state string, load_at timestamp_ntz")
+    ingest.drain(ingest.ingest_company_stream(files.mapInPandas(count, files.schema), log, ingest.StreamPaths(root, f"{root}/_checkpoint"), once=True))
+    assert opened.value == 3
