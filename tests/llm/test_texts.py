@@ -207,3 +207,12 @@ def test_empty_tables(spark):
     assert packing.pack_documents(empty).count() == 0
     assert byte_pairs.round_trip_digests(empty).count() == 0
     assert personal_data.find_personal_data(empty, ["doc_id"]).count() == 0
+
+
+def test_words_of_letters_go_to_the_merges_directly():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        words = packing.WordTokenizer(file.read())
+    text = "The élan naïve ÀÉÎ straße ª µ zzyzx ÿ"
+    want = words.tokenizer.encode(text, add_special_tokens=False).ids
+    words.tokenizer = None
+    assert np.frombuffer(words.encode(text.encode()), np.uint32).tolist() == want

@@ -33,6 +33,8 @@ PIECES_AT_ONCE = 20_000
 #: First UTF-8 byte of the common combining marks.  The tokenizer ignores case, but joins letters with marks before
 #: it lowers them, and some letters have a joined form in lower case only.
 MARKS = b"\xcc"
+#: The merges name each byte by a character: visible ones of Latin-1 by themselves, the others in order from U+0100 on.
+BYTE_NAMES = {byte: 256 + n for n, byte in enumerate([*range(33), *range(127, 161), 173])}
 
 
 class WordTokenizer:
@@ -40,18 +42,24 @@ class WordTokenizer:
 
     The tokenizer drops white space and never joins text across it, so words
     (runs without ASCII white space) can be encoded apart and remembered; so
-    can a full stop or comma after a letter.
+    can a full stop or comma after a letter.  It only lowers words of
+    Latin-1 letters and never splits them, so they go to its merges directly.
     """
 
     def __init__(self, tokenizer: str):
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.tokenizer.encode_special_tokens = True
+        self.merges = self.tokenizer.model
         self.known = WordCache(self._encode_word)
 
     def _encode_word(self, word: bytes) -> bytes:
         if word.endswith((b".", b",")) and word[-2:-1].isalpha():
             return self.known[word[:-1]] + self.known[word[-1:]]
-        return array("I", self.tokenizer.encode(word.decode(), add_special_tokens=False).ids).tobytes()
+        text = word.decode()
+        if text.isalpha() and max(text) <= "\xff":
+            names = text.lower().encode().decode("latin-1").translate(BYTE_NAMES)
+            return array("I", [token.id for token in self.merges.tokenize(names)]).tobytes()
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def encode(self, text: bytes) -> bytes:
         if MARKS not in text:
