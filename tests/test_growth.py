@@ -5,7 +5,7 @@ import re
 from tickerflow.operators.bars import split_adjusted_prices
 from tickerflow.operators.batches import next_loads
 from tickerflow.session import scratch_path
-from tickerflow.sources.stage import parse_bar_lines
+from tickerflow.sources.stage import load_bar_files, parse_bar_lines
 from tickerflow.streaming import ingest
 from tickerflow.streaming.sources import csv_file_stream
 
@@ -79,3 +79,15 @@ def test_stage_files_are_opened_once(spark, tmp_path):
     log = spark.createDataFrame([], "load_state string, load_at timestamp_ntz")
     ingest.drain(ingest.ingest_company_stream(files.mapInPandas(count, files.schema), log, ingest.StreamPaths(root, f"{root}/_checkpoint"), once=True))
     assert opened.value == 3
+
+
+def test_typed_lines_are_not_stored_before_their_use(spark):
+    lines = ["h", "A,2024-01-05,1,2,3,4,5", '"AB","2024-01-05 00:00:00","1.0",2e0,3,+4,"5"', "NULL,2024-02-29 00:00:00,,NULL,null,-4.,+5"]
+    files = {"good": lines, "bad": [*lines, "A,2024-02-30,1,2,3,4,5"], "large": [*lines, "A,2024-01-05,1,2,3,4,99999999999999999999"]}
+    rows = spark.createDataFrame([(key, i + 1, line, None) for key, held in files.items() for i, line in enumerate(held)], LINES)
+    accepted, rejected = load_bar_files(rows)
+    want = parse_bar_lines(rows.where("file_key = 'good'")).drop("bad_reason")
+    assert accepted.columns == want.columns
+    assert accepted.orderBy("line_no").collect() == want.orderBy("line_no").collect()
+    assert sorted(tuple(r) for r in rejected.collect()) == [("bad", 5, "date"), ("large", 5, "number")]
+    assert "split(" in plan(accepted)
