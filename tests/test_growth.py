@@ -4,6 +4,7 @@ import re
 
 from tickerflow.operators.bars import split_adjusted_prices
 from tickerflow.operators.batches import next_loads
+from tickerflow.operators.star import replay_fact
 from tickerflow.session import scratch_path
 from tickerflow.sources.stage import load_bar_files, parse_bar_lines
 from tickerflow.streaming import ingest
@@ -91,3 +92,24 @@ def test_typed_lines_are_not_stored_before_their_use(spark):
     assert accepted.orderBy("line_no").collect() == want.orderBy("line_no").collect()
     assert sorted(tuple(r) for r in rejected.collect()) == [("bad", 5, "date"), ("large", 5, "number")]
     assert "split(" in plan(accepted)
+
+
+def test_fact_replay_deals_the_bars_once(spark):
+    at = "timestamp_ntz'2024-01-06 00:00:00' + make_dt_interval(id)"
+    bars = spark.range(2).selectExpr("'A' symbol", "timestamp_ntz'2024-01-05 00:00:00' date", "double(id) open", "1d high", "1d low",
+                                     "1d close", "1L stock_volume", f"{at} batch_at")
+    companies = spark.sql("select 7L company_id, 'A' symbol, timestamp_ntz'2024-01-06 00:00:00' first_batch_at union all "
+                          "select 8L, 'A', timestamp_ntz'2024-01-06 00:00:00'")
+    dates = spark.sql("select 5L date_id, timestamp_ntz'2024-01-05 00:00:00' date, 2024L year")
+    fact = replay_fact(bars, companies, dates)
+    assert "leftsemi" not in plan(fact)
+    assert sorted((r["company_id"], r["date_id"], r["open"]) for r in fact.collect()) == [(7, 5, 0.0), (8, 5, 0.0)]
+
+
+def test_first_bars_are_found_without_a_sort(spark):
+    rows = spark.sql("""select 'A' symbol, timestamp_ntz'2024-01-05 00:00:00' date, double(line_no) open, 1d high, 1d low, 1d close,
+                        1L stock_volume, timestamp_ntz'2024-01-06 00:00:00' landed_at, file_key, line_no
+                        from values ('g', 2), ('f', 4), ('f', 3) t(file_key, line_no)""")
+    first = ingest._first_bars(rows, rows)
+    assert "SortAggregate" not in first._jdf.queryExecution().executedPlan().toString()
+    assert [(r["file_key"], r["open"]) for r in first.collect()] == [("f", 3.0)]
