@@ -2,7 +2,7 @@
 
 from datetime import date, datetime
 
-from tickerflow.operators.restatement import audit_against_source
+from tickerflow.operators.restatement import _stored_pairs, audit_against_source
 from tickerflow.operators import star as S
 from tickerflow.plans.loads import Warehouse
 from tickerflow.session import scratch_path
@@ -47,3 +47,9 @@ def test_audit_follows_the_newest_document_that_covers_a_day(spark):
     found = {(row["symbol"], row["date"].day): tuple(row)[2:6] for row in audit_against_source(star, reported, documents).collect()}
     assert found == {("AAA", 2): ("repeated", 2, 2, 1.0), ("AAA", 3): ("different", 1, 1, 9.0),
                      ("BBB", 1): ("missing", 3, 0, 7.0), ("BBB", 5): ("missing", 3, 0, 7.0)}
+
+
+def test_stored_pairs_are_summed_up_without_a_sort(spark):
+    pairs = _stored_pairs(warehouse(spark).loader.star())
+    assert "SortAggregate" not in pairs._jdf.queryExecution().executedPlan().toString()
+    assert {row["date"].day: (row["stored_rows"], row["_known_close"]) for row in pairs.collect()} == {1: (1, 1), 2: (2, 2), 3: (1, 1)}

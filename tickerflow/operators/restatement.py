@@ -6,26 +6,30 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerflow.functions.text import normalize_symbol
-from tickerflow.operators.star import Star, fact_with_dimensions, landed
+from tickerflow.operators.keys import assign_surrogate_keys
+from tickerflow.operators.star import Star, broadcast_checked, fact_with_dimensions, landed
 from tickerflow.schemas import BAR_MEASURES
+from tickerflow.session import stored
 
 CHANGE_COLUMNS = ("symbol", "date", "change", "stored_rows", *BAR_MEASURES)
 
 
 def _stored_pairs(star: Star) -> DataFrame:
-    """Stored facts by normalized symbol and date: how many, and the least and greatest measures."""
+    """Stored facts by normalized symbol and date: how many, and per measure the least, the greatest and how many are known."""
     rows = fact_with_dimensions(star).withColumn("symbol", normalize_symbol(F.col("symbol"))).where("symbol is not null")
-    measures = F.struct(*BAR_MEASURES)
-    return rows.groupBy("symbol", "date").agg(F.count("*").alias("stored_rows"), F.min(measures).alias("_least"),
-                                              F.max(measures).alias("_most"))
+    # Plain numbers are summed up in a hash table; structs of them would have to be sorted.
+    bounds = [end(name).alias(f"_{prefix}_{name}") for name in BAR_MEASURES
+              for prefix, end in (("least", F.min), ("most", F.max), ("known", F.count))]
+    return rows.groupBy("symbol", "date").agg(F.count("*").alias("stored_rows"), *bounds)
 
 
-def _differs(measures: Column) -> Column:
-    """Whether any stored row of the pair has other measures; least and greatest bound them all."""
+def _differs(measures: dict[str, Column]) -> Column:
+    """Whether any stored row of the pair has other measures; a null is equal to nulls only."""
     same = F.lit(True)
-    for end in ("_least", "_most"):
-        for name in BAR_MEASURES:
-            same = same & F.col(end)[name].eqNullSafe(measures[name])
+    for name, value in measures.items():
+        known = F.col(f"_known_{name}")
+        same = same & F.when(value.isNull(), known == 0).otherwise(
+            (known == F.col("stored_rows")) & (F.col(f"_least_{name}") == value) & (F.col(f"_most_{name}") == value))
     return ~same
 
 
@@ -41,7 +45,7 @@ def find_restatements(star: Star, bars: DataFrame) -> DataFrame:
     last = (complete.groupBy("symbol", "date")
             .agg(F.max_by(F.struct(*BAR_MEASURES), F.struct("landed_at", "file_key", "line_no")).alias("bar"))
             .join(symbols, "symbol", "left_semi"))
-    change = (F.when(F.col("stored_rows").isNull(), "add").when(_differs(F.col("bar")), "update")
+    change = (F.when(F.col("stored_rows").isNull(), "add").when(_differs({name: F.col("bar")[name] for name in BAR_MEASURES}), "update")
               .when(F.col("stored_rows") > 1, "dedupe"))
     return (last.join(_stored_pairs(star), ["symbol", "date"], "left").withColumn("change", change)
             .where("change is not null")
@@ -64,25 +68,34 @@ def audit_against_source(star: Star, reported: DataFrame, documents: DataFrame)
 
     ``reported`` has the bars of every document and ``documents`` its
     ``landed_at``.  A document covers the days from its first to its last bar.
+
+    Documents are numbered by age.  The newest bar of a day counts if its
+    document is also the newest that covers the day; otherwise that one has none.
     """
+    ages = documents.groupBy("doc_id").agg(F.max("landed_at").alias("_at")).select(F.struct("_at", "doc_id").alias("_document"))
+    ages = broadcast_checked(assign_surrogate_keys(ages, "_age", ["_document"]).select("_document.doc_id", "_age"))
     bars = reported.where("date is not null").withColumn("symbol", normalize_symbol(F.col("symbol"))).where("symbol is not null")
     values = F.struct("open", "high", "low", "close", F.col("volume").alias("stock_volume"))
-    bars = bars.groupBy("doc_id", "symbol", F.col("date").cast("date").alias("date")).agg(
-        F.max_by(values, "date_key").alias("bar"))
-    spans = (bars.groupBy("doc_id", "symbol").agg(F.min("date").alias("first"), F.max("date").alias("last"))
-             .join(documents.select("doc_id", "landed_at"), "doc_id")
-             .withColumn("year", F.explode(F.sequence(F.year("first"), F.year("last")))))
-    stored = _stored_pairs(star).withColumn("date", F.col("date").cast("date"))
-    days = bars.select("symbol", "date").unionByName(stored.select("symbol", "date")).distinct()
-    # Documents meet the days of one year at a time, so a symbol with a long history is spread.
-    covering = (days.withColumn("year", F.year("date")).join(spans, ["symbol", "year"])
-                .where("date between first and last").groupBy("symbol", "date")
-                .agg(F.max(F.struct("landed_at", "doc_id"))["doc_id"].alias("doc_id")))
-    compared = (covering.join(bars, ["doc_id", "symbol", "date"], "left").join(stored, ["symbol", "date"], "left"))
-    finding = (F.when(F.col("stored_rows").isNull() & F.col("bar").isNotNull(), "missing")
-               .when(F.col("bar").isNull() & F.col("stored_rows").isNotNull(), "unknown")
-               .when(F.col("bar").isNotNull() & _differs(F.col("bar")), "different")
-               .when(F.col("bar").isNotNull() & (F.col("stored_rows") > 1), "repeated"))
-    return compared.withColumn("finding", finding).where("finding is not null").select(
-        "symbol", "date", "finding", "doc_id", F.coalesce("stored_rows", F.lit(0)).alias("stored_rows"), "bar.open",
-        "bar.high", "bar.low", "bar.close", F.col("bar.stock_volume").alias("volume"))
+    bars = stored(bars.groupBy("doc_id", "symbol", F.col("date").cast("date").alias("date")).agg(F.max_by(values, "date_key").alias("bar"))
+                  .join(ages, "doc_id").select("_age", "symbol", "date", "bar.*"))
+    newest = bars.groupBy("symbol", "date").agg(F.max("_age").alias("_age"), *[F.max_by(name, "_age").alias(name) for name in BAR_MEASURES])
+    facts = _stored_pairs(star).withColumn("date", F.col("date").cast("date"))
+    days = newest.join(facts, ["symbol", "date"], "full").withColumn("year", F.year("date"))
+    # Cut at the ends of each year, most documents of a symbol cover the same days, and only the newest of those counts.
+    spans = (bars.groupBy("_age", "symbol").agg(F.min("date").alias("_first"), F.max("date").alias("_last"))
+             .withColumn("year", F.explode(F.sequence(F.year("_first"), F.year("_last"))))
+             .groupBy("symbol", "year", F.greatest("_first", F.make_date("year", F.lit(1), F.lit(1))).alias("_first"),
+                      F.least("_last", F.make_date("year", F.lit(12), F.lit(31))).alias("_last")).agg(F.max("_age").alias("_age"))
+             .groupBy("symbol", "year").agg(F.collect_list(F.struct("_first", "_last", "_age")).alias("_spans")))
+    covering = F.filter("_spans", lambda span: F.col("date").between(span["_first"], span["_last"]))
+    compared = (days.join(spans, ["symbol", "year"])
+                .withColumn("_covers", F.array_max(F.transform(covering, lambda span: span["_age"]))).where("_covers is not null"))
+    has_bar = F.col("_age").eqNullSafe(F.col("_covers"))
+    finding = (F.when(F.col("stored_rows").isNull() & has_bar, "missing")
+               .when(~has_bar & F.col("stored_rows").isNotNull(), "unknown")
+               .when(has_bar & _differs({name: F.col(name) for name in BAR_MEASURES}), "different")
+               .when(has_bar & (F.col("stored_rows") > 1), "repeated"))
+    measures = [F.when(has_bar, F.col(name)).alias("volume" if name == "stock_volume" else name) for name in BAR_MEASURES]
+    return (compared.withColumn("finding", finding).where("finding is not null")
+            .join(ages.withColumnRenamed("_age", "_covers"), "_covers")
+            .select("symbol", "date", "finding", "doc_id", F.coalesce("stored_rows", F.lit(0)).alias("stored_rows"), *measures))
