@@ -65,6 +65,21 @@ def test_whole_files_are_not_shuffled_to_drop_copies(spark):
     assert sorted(r["line_no"] for r in copied.collect()) == [1, 4]
 
 
+def test_only_files_with_copies_are_shuffled_to_drop_them(spark, monkeypatch):
+    dealt = []
+    monkeypatch.setattr(ingest, "stored", lambda rows: dealt.append({r["file_key"] for r in rows.collect()}) or rows)
+    lines = [("whole", n, "x", day) for n in (1, 2, 3) for day in (6, 7)] + [("copied", n, "x", 6) for n in (1, 2, 2)]
+    batch = spark.createDataFrame(lines, "file_key string, line_no int, line string, day int").selectExpr(
+        "file_key", "line_no", "line", "make_timestamp_ntz(2024, 1, day, 0, 0, 0) landed_at")
+    known = spark.createDataFrame([], "file_key string")
+    _, rows = ingest._first_arrivals(batch, known, ["file_key", "line_no"])
+    assert sorted((r["file_key"], r["line_no"], r["landed_at"].day) for r in rows.collect()) == [
+        ("copied", 1, 6), ("copied", 2, 6), ("whole", 1, 6), ("whole", 2, 6), ("whole", 3, 6)]
+    assert dealt == [{"copied"}]
+    _, rows = ingest._first_arrivals(batch.where("file_key = 'whole'"), known, ["file_key", "line_no"])
+    assert "aggregate" not in plan(rows) and rows.count() == 3
+
+
 def test_stage_files_are_opened_once(spark, tmp_path):
     for i in range(3):
         (tmp_path / f"{i}.csv").write_text("header\n")
